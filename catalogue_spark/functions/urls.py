@@ -25,12 +25,18 @@ def _base_parts(base: Column | str) -> dict[str, Column]:
 
 
 def _remove_dot_segments(url: Column) -> Column:
-    """Drop ``./`` and ``segment/../`` from the path, as URL resolution does."""
-    out = F.regexp_replace(url, r"/(\./)+", "/")
-    out = F.regexp_replace(out, r"/\.(?=[?#]|$)", "/")
-    for _ in range(4):
-        out = F.regexp_replace(out, r"(?<=://[^/?#]{0,255})/(?!\.\./)[^/?#]+/\.\.(/|(?=[?#]|$))", "/")
-    return F.regexp_replace(out, r"(?<=://[^/?#]{0,255})/(\.\./)+", "/")
+    """Resolve ``.`` and ``..`` path segments of an absolute URL, as URL joining does."""
+    def on_parts(u: Column) -> Column:
+        origin = F.regexp_extract(u, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
+        rest = F.substring(u, F.length(origin) + 1, 1 << 30)
+        path = F.regexp_extract(rest, r"^([^?#]*)", 1)
+        tail = F.regexp_extract(rest, r"^[^?#]*(.*)$", 1)
+        p = F.regexp_replace(F.regexp_replace(path, r"/\.$", "/"), r"/\.(?=/)", "")
+        for _ in range(6):
+            p = F.regexp_replace(p, r"/(?!\.\.(?:/|$))[^/]+/\.\.(/|$)", "/")
+        p = F.regexp_replace(p, r"^(/\.\.)+(/|$)", "/")
+        return F.concat(origin, p, tail)
+    return let(url, on_parts)
 
 
 def resolve_url(base: Column | str, href: Column) -> Column:

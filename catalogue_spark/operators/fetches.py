@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogue_spark.sources.tables import has_body
 
-_LATEST = F.struct("fetched_at", "fetch_id")
+LATEST_ORDER = ("fetched_at", "fetch_id")
 
 
 def compact(fetch: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def latest_per_url(fetch: DataFrame, method: str, good_only: bool = False) -> Da
     if good_only:
         rows = rows.filter((F.col("status") == 200) & F.col("has_html"))
     best = rows.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", "status", "error", "fetched_at", "has_html"), _LATEST).alias("r"))
+        F.max_by(F.struct("fetch_id", "status", "error", "fetched_at", "has_html"), F.struct(*LATEST_ORDER)).alias("r"))
     return best.select("url", "r.*")
 
 

@@ -14,6 +14,7 @@ from catalogue_spark import site
 from catalogue_spark.functions.text import iso_stamp
 from catalogue_spark.operators import discovery, fetches, links as link_ops
 from catalogue_spark.operators.details import parse_page, record_columns
+from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources import snapshots as snap
 from catalogue_spark.sources.tables import fetch_log
 
@@ -83,6 +84,8 @@ def collected_links(spark: SparkSession, data_dir: str, min_rows: int = 100) ->
     ``bac_text`` is the home page's option text for the bac, else the source's own text.
     """
     fetch, requests, form, pattern, snapshot = _sources(spark, data_dir)
+    # The form links are counted and then used: materialise them once.
+    form = cut_lineage(form)
     if form.count() >= min_rows:
         name, chosen = "form", form
     else:
@@ -91,7 +94,7 @@ def collected_links(spark: SparkSession, data_dir: str, min_rows: int = 100) ->
     texts = requests.select("bac_value", F.col("bac_text").alias("option_text")).distinct()
     named = (unified.join(texts, "bac_value", "left")
              .withColumn("bac_text", F.coalesce("option_text", "bac_text")).drop("option_text"))
-    return name, discovery.first_per_bac_code(named)
+    return name, cut_lineage(discovery.first_per_bac_code(named))
 
 
 def collect_links(spark: SparkSession, data_dir: str) -> DataFrame:
