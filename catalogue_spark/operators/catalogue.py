@@ -234,3 +234,107 @@ def catalogue_enrichment(catalogue: DataFrame, directory: DataFrame, codes: Data
                  F.array_sort(F.collect_set("table_institution")).alias("institutions")).alias("university"))
     out = rows.join(inst, ["_uk", "_ik"], "left").join(names, "_code", "left").join(uni, "_uk", "left")
     return out.drop("_uk", "_ik", "_code")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports above return, over tables registered as
+# views under their own names. Tests run each next to its Spark job and compare the rows.
+
+_DISTINCT_CATALOGUE = "c AS (SELECT * FROM catalogue QUALIFY row_number() OVER (PARTITION BY ramz_id) = 1)"
+_HISTORY = (_DISTINCT_CATALOGUE + ", e AS (SELECT ramz_id, ramz_code, bac_type_id, university_name, "
+            "unnest(map_keys(historical_scores)) AS year_text, unnest(map_values(historical_scores)) AS score_text "
+            "FROM c WHERE historical_scores IS NOT NULL)")
+
+SCORES_LONG_SQL = f"""
+WITH {_HISTORY}
+SELECT ramz_id, year_text,
+       CASE WHEN regexp_full_match(year_text, '[0-9]{{4}}') THEN CAST(year_text AS INTEGER) END AS year,
+       CASE WHEN regexp_full_match(score_text, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(score_text AS DOUBLE) END AS score
+FROM e
+"""
+
+SCORE_VALIDATION_SQL = f"""
+WITH l AS ({SCORES_LONG_SQL})
+SELECT ramz_id, year_text, score,
+       CASE WHEN score IS NULL THEN 'unparseable' WHEN score < 0 OR score > 220 THEN 'out_of_range' ELSE 'ok' END AS status
+FROM l
+"""
+
+LOAD_CATALOGUE_SQL = f"""
+WITH {_HISTORY},
+s AS (SELECT *, CASE WHEN regexp_full_match(score_text, '[0-9]+(\\.[0-9]+)?')
+                     THEN TRY_CAST(score_text AS DECIMAL(9,4)) END AS score
+      FROM e WHERE regexp_full_match(year_text, '[0-9]{{4}}'))
+SELECT ramz_id, ramz_code, bac_type_id, CAST(year_text AS INTEGER) AS year, score_text, score,
+       coalesce(score BETWEEN 0 AND 220, false) AS valid
+FROM s
+"""
+
+PROGRAMME_LOOKUP_SQL = f"""
+WITH {_DISTINCT_CATALOGUE},
+n AS (SELECT code, string_agg(name, ' | ' ORDER BY name) AS code_name
+      FROM (SELECT DISTINCT code, regexp_replace(programme_name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS name
+            FROM programme_codes)
+      GROUP BY code)
+SELECT c.ramz_id, c.table_specialization, n.code_name, n.code_name IS NOT NULL AS matched
+FROM c LEFT JOIN n ON right(c.ramz_code, 3) = n.code
+"""
+
+DIRECTORY_REBUILD_SQL = """
+SELECT DISTINCT university_name, table_institution, table_location FROM catalogue ORDER BY 1, 2, 3
+"""
+
+_KEY = "regexp_replace(translate({c}, 'أإآىـ', 'اااي'), '[\\s\\pZ]+', '', 'g')"
+
+NAME_MATCH_SQL = f"""
+WITH p AS (SELECT DISTINCT university_name, table_institution FROM catalogue),
+d AS (SELECT DISTINCT university_name, table_institution, table_location FROM institution_directory),
+k AS (SELECT {_KEY.format(c='university_name')} AS uk, {_KEY.format(c='table_institution')} AS ik,
+             count(*) AS directory_rows, min(table_location) AS location
+      FROM d GROUP BY 1, 2)
+SELECT p.university_name, p.table_institution, coalesce(k.directory_rows, 0) AS directory_rows, k.location
+FROM p LEFT JOIN k ON {_KEY.format(c='p.university_name')} = k.uk AND {_KEY.format(c='p.table_institution')} = k.ik
+"""
+
+SEARCH_QUERIES_SQL = """
+WITH d AS (SELECT DISTINCT university_name AS u, table_institution AS i, table_location AS l FROM institution_directory)
+SELECT u, i, l, 'campus', concat_ws(' ', u, l, 'campus') FROM d
+UNION ALL SELECT u, i, l, 'building', concat_ws(' ', u, l, 'campus', 'building') FROM d
+UNION ALL SELECT u, i, l, 'web', concat_ws(' ', i, l, 'country') FROM d
+UNION ALL SELECT u, i, l, 'image', concat_ws(' ', i, l, 'building') FROM d
+"""
+
+_FILLED = "({c} IS NOT NULL AND {c} NOT IN ('', '-'))"
+_MAP_FILLED = "(historical_scores IS NOT NULL AND cardinality(historical_scores) > 0)"
+
+RECORD_COMPLETENESS_SQL = f"""
+WITH {_DISTINCT_CATALOGUE}
+SELECT ramz_id, round(100.0 * ({' + '.join(
+    (_MAP_FILLED if f == 'historical_scores' else _FILLED.format(c=f)) + '::INT' for f in site.CATALOGUE_FIELDS)}) / 14, 1) AS percent
+FROM c
+"""
+
+COMPLETENESS_TARGETS_SQL = f"""
+WITH {_DISTINCT_CATALOGUE}
+SELECT 'essential' AS "group", 100.0 AS target, round(p, 1) AS percent, round(p, 1) >= 100.0 AS passed
+FROM (SELECT ({' + '.join('100.0 * count(*) FILTER (WHERE ' + (_MAP_FILLED if f == 'historical_scores' else _FILLED.format(c=f)) + ') / count(*)' for f in ESSENTIAL)}) / {len(ESSENTIAL)} AS p
+      FROM c)
+"""
+
+_VALID = f"({LOAD_CATALOGUE_SQL})"
+
+SCORE_TRENDS_SQL = f"""
+WITH {_DISTINCT_CATALOGUE},
+v AS (SELECT * FROM {_VALID} WHERE valid),
+n AS (SELECT ramz_id, trim(regexp_replace(university_name, '[\\s\\pZ]+', ' ', 'g')) AS university FROM c)
+SELECT university, bac_type_id, year, count(DISTINCT v.ramz_id) AS programmes, avg(score::DOUBLE) AS mean_score,
+       min(score::DOUBLE) AS min_score, max(score::DOUBLE) AS max_score
+FROM v JOIN n USING (ramz_id)
+GROUP BY 1, 2, 3
+"""
+
+SCORE_CHANGES_SQL = f"""
+SELECT ramz_id, year, score, lag(year) OVER w AS prev_year, CAST(score - lag(score) OVER w AS DECIMAL(9,4)) AS change
+FROM {_VALID} WHERE valid
+WINDOW w AS (PARTITION BY ramz_id ORDER BY year)
+"""

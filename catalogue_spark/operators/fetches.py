@@ -150,3 +150,22 @@ def reject_reason(attached: DataFrame) -> DataFrame:
               .when(status != 200, F.concat(F.lit("status "), status.cast("string")))
               .when(~F.col("has_html"), "No HTML content"))
     return attached.withColumn("stage", stage).withColumn("reason", reason)
+
+
+# Reference SQL (DuckDB) for the fetch-log reports above.
+
+FETCH_OUTCOMES_SQL = """
+SELECT fetch_id, url, method, status, CASE WHEN status = 200 THEN 'success' ELSE 'failure' END AS outcome
+FROM (SELECT DISTINCT fetch_id, url, method, status FROM fetch_log)
+"""
+
+FETCH_RETRY_STATS_SQL = """
+WITH r AS (SELECT DISTINCT fetch_id, url, status, html IS NOT NULL AND html <> '' AS has_html, fetched_at
+           FROM fetch_log WHERE method = 'GET' AND contains(url, 'filiere.php?id='))
+SELECT url, count(*) AS attempts,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures,
+       min(fetched_at) FILTER (WHERE status = 200 AND has_html) AS first_success_at,
+       coalesce(min(fetched_at) FILTER (WHERE status IS NULL OR status <> 200)
+                < max(fetched_at) FILTER (WHERE status = 200 AND has_html), false) AS recovered
+FROM r GROUP BY url
+"""

@@ -51,3 +51,17 @@ def asset_check(assets: DataFrame) -> DataFrame:
     ext = F.lower(F.regexp_extract("path", r"(\.[^./]*)$", 1))
     ok = ((F.col("kind") == "jpeg") & ext.isin(".jpg", ".jpeg")) | ((F.col("kind") == "png") & (ext == ".png"))
     return assets.select("path", kind.alias("kind")).withColumn("ok", F.coalesce(ok, F.lit(False)))
+
+
+# Reference SQL (DuckDB) for the asset check.
+ASSET_CHECK_SQL = """
+WITH a AS (SELECT path, hex(content) AS h, octet_length(content) AS n FROM assets),
+k AS (SELECT path, CASE WHEN n = 0 THEN 'empty'
+                        WHEN starts_with(h, 'FFD8FF') THEN 'jpeg'
+                        WHEN starts_with(h, '89504E47') THEN 'png'
+                        WHEN regexp_matches(h, '^(20|09|0A|0D|0C|0B)*3C') THEN 'html'
+                        ELSE 'unknown' END AS kind,
+             lower(regexp_extract(path, '(\\.[^./]*)$', 1)) AS ext
+      FROM a)
+SELECT path, kind, (kind = 'jpeg' AND ext IN ('.jpg', '.jpeg')) OR (kind = 'png' AND ext = '.png') AS ok FROM k
+"""

@@ -157,3 +157,18 @@ def page_snapshot_names(pages: DataFrame) -> DataFrame:
 __all__ = ["home_pages", "page_options", "keep_option", "bac_options", "page_forms", "first_form_action",
            "form_controls", "select_summary", "script_profile", "section_links", "element_counts",
            "page_snapshot_names"]
+
+
+# Reference SQL (DuckDB) for the page reports that need no HTML parsing.
+PAGE_SNAPSHOT_NAMES_SQL = """
+SELECT DISTINCT fetch_id, url, replace(replace(replace(url, '/', '_'), '.', '_'), ':', '') || '.html' AS name
+FROM fetch_log WHERE status = 200 AND html IS NOT NULL
+"""
+
+ELEMENT_COUNTS_SQL = """
+WITH p AS (SELECT DISTINCT fetch_id, regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g') AS h
+           FROM fetch_log WHERE status = 200 AND html IS NOT NULL)
+SELECT fetch_id, len(regexp_extract_all(h, '(?i)<form\\b')) AS forms, len(regexp_extract_all(h, '(?i)<table\\b')) AS tables,
+       len(regexp_extract_all(h, '(?i)<select\\b')) AS selects
+FROM p
+"""
