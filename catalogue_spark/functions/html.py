@@ -66,16 +66,20 @@ def markup_only(html: Column) -> Column:
 
 
 def script_bodies(html: Column) -> Column:
-    """Bodies of the page's ``<script>`` elements in document order, skipping comments."""
+    """Bodies of the page's ``<script>`` elements in document order, skipping comments.
+
+    A script left open at the end of a truncated page is still a script, but, as in
+    Python's ``html.parser``, its unterminated text is not part of it: its body is ``''``.
+    """
     found = F.regexp_extract_all(
-        html, _lit(r"(?is)" + COMMENT + r"|<script\b" + ATTRS + r">.*?(?:</script\s*>|\z)"), F.lit(0)
-    )
+        html, _lit(r"(?is)" + COMMENT + r"|<script\b" + ATTRS + r">.*?(?:</script\s*>|\z)"), F.lit(0))
     scripts = F.filter(found, lambda s: s.rlike(r"^(?i)<script"))
     return F.transform(
         scripts,
-        lambda s: F.regexp_replace(
-            F.regexp_replace(s, r"^(?is)<script\b" + ATTRS + ">", ""), r"(?i)</script\s*>\z", ""
-        ),
+        lambda s: F.when(
+            s.rlike(r"(?i)</script\s*>\z"),
+            F.regexp_replace(F.regexp_replace(s, r"^(?is)<script\b" + ATTRS + ">", ""), r"(?i)</script\s*>\z", ""),
+        ).otherwise(F.lit("")),
     )
 
 
