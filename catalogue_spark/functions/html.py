@@ -84,7 +84,14 @@ def script_bodies(html: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the named references above and every numeric reference."""
+    """Decode the named references above and every numeric reference.
+
+    Text without ``&`` (nearly all of it) skips the decoding passes.
+    """
+    return let(c, lambda t: F.when(t.contains("&"), _decode(t)).otherwise(t))
+
+
+def _decode(c: Column) -> Column:
     out = c
     for name, char in NAMED_ENTITIES:
         out = F.replace(out, F.lit(name), F.lit(char))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogue_spark.sources.tables import has_body
+from catalogue_spark.sources.tables import has_body, spread
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
@@ -41,7 +41,7 @@ def bodies(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """``(fetch_id, html)`` for the given ids; the id list is small and is broadcast by AQE
     when it fits, so the fetch log's bodies are filtered before any exchange."""
     ids = fetch_ids.select("fetch_id").distinct()
-    return fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi")
+    return spread(fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi"), basis=fetch)
 
 
 def attach_pages(links: DataFrame, fetch: DataFrame, with_html: bool = True) -> DataFrame:

@@ -16,6 +16,29 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _plain_scan(df: DataFrame) -> bool:
+    """True when the plan is only scans, filters and projections (no exchange to run)."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return not any(k in plan for k in ("Join", "Aggregate", "Window", "Expand", "Generate", "Repartition", "Union"))
+
+
+def spread(df: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Deal pages round-robin over all cores before a CPU-bound parse, when the input
+    (``basis``, by default ``df``) is a plain scan with fewer splits than cores.
+
+    A large table already has many more splits than cores and is returned as is, so this
+    only changes plans over small inputs, where a few row groups would otherwise put the
+    whole parse on a handful of tasks.
+    """
+    b = df if basis is None else basis
+    if not _plain_scan(b):
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if b.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per HTTP response or failed request; a fetch_id may be delivered twice."""
     return table(spark, data_dir, "fetch_log")
@@ -39,5 +62,5 @@ def is_detail(url: Column) -> Column:
 
 
 def good_pages(fetch: DataFrame) -> DataFrame:
-    """Responses with status 200 and a non-empty body."""
-    return fetch.filter((F.col("status") == 200) & has_body(F.col("html")))
+    """Responses with status 200 and a non-empty body, spread for parsing."""
+    return spread(fetch.filter((F.col("status") == 200) & has_body(F.col("html"))))
