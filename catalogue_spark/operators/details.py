@@ -8,6 +8,8 @@ fields are extracted, so only compact records ever cross the network.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,9 +166,16 @@ def parse_page(html: Column) -> Column:
     return let(pick_fields(table_rows(html)), build)
 
 
+@functools.lru_cache(maxsize=8)
+def page_of(column: str = "html") -> Column:
+    """:func:`parse_page` over a named column, built once per process: the expression has
+    thousands of nodes and building it costs a second of calls into the JVM."""
+    return parse_page(F.col(column))
+
+
 def parsed(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Add a ``page`` struct (see :func:`parse_page`) and drop the HTML."""
-    return pages.select(*keep, parse_page(F.col("html")).alias("page"))
+    return pages.select(*keep, page_of("html").alias("page"))
 
 
 def record_columns(page: Column, *, bac_value: Column, ramz_code: Column, ramz_url: Column,

@@ -13,6 +13,8 @@ page-wide position, with no per-page window or shuffle.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,9 +133,15 @@ def page_links(html: Column, base: Column | str = site.ROOT_URL) -> Column:
     return F.filter(every, lambda x: x["ramz_id"].isNotNull() & (x["ramz_id"] != ""))
 
 
+@functools.lru_cache(maxsize=8)
+def links_of(column: str = "html", base: str = site.ROOT_URL) -> Column:
+    """:func:`page_links` over a named column, built once per process."""
+    return page_links(F.col(column), base)
+
+
 def _candidates(fetch: DataFrame, base: str) -> DataFrame:
     pages = listing_pages(fetch)
-    rows = pages.select("page_fetch_id", "bac_value", F.explode(page_links(F.col("html"), base)).alias("l"))
+    rows = pages.select("page_fetch_id", "bac_value", F.explode(links_of("html", base)).alias("l"))
     return rows.select("page_fetch_id", "bac_value", "l.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalogue_spark import site
 from catalogue_spark.functions.text import iso_stamp
 from catalogue_spark.operators import discovery, fetches, links as link_ops
-from catalogue_spark.operators.details import parse_page, record_columns
+from catalogue_spark.operators.details import page_of, record_columns
 from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources import snapshots as snap
 from catalogue_spark.sources.tables import fetch_log
@@ -63,7 +63,7 @@ def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sources(spark: SparkSession, data_dir: str):
     fetch = fetch_log(spark, data_dir)
-    requests = discovery.search_requests(fetch)
+    requests = cut_lineage(discovery.search_requests(fetch))
     form = discovery.first_productive_endpoint(requests, fetch)
     pattern = discovery.resolve_candidates(discovery.candidate_ids(spark), fetch)
     snapshot = snap.latest_snapshot_links(snap.link_snapshots(spark, data_dir))
@@ -173,7 +173,7 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_pages(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """``(fetch_id, page)`` for the given responses: bodies are semi-joined to the id list,
     parsed where they are read, and only the compact parse result is de-duplicated."""
-    return (fetches.bodies(fetch, fetch_ids).select("fetch_id", parse_page(F.col("html")).alias("page"))
+    return (fetches.bodies(fetch, fetch_ids).select("fetch_id", page_of("html").alias("page"))
             .dropDuplicates(["fetch_id"]))
 
 
