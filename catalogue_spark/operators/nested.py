@@ -12,15 +12,21 @@ includes the text of any table nested inside it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogue_spark.sources.tables import good_pages
 
+# The parser runs in Python workers; ship this module's code with the task so executors
+# need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELEMENT_SCHEMA = ("fetch_id long, kind string, pos int, depth int, name string, value string, text string, "
                   "reason string")
 
