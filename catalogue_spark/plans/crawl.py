@@ -55,9 +55,15 @@ def first_productive_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("bac_value", "priority", "ramz_code", "ramz_id", "url", "pos")
 
 
-def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def seeds(spark: SparkSession, fetch: DataFrame, fixed: list[str] | None = None) -> DataFrame:
+    """Seed codes: a fixed list when given (e.g. ``site.SEED_CODES``), else the codes the
+    crawl probed as bare ids."""
+    return discovery.seed_frame(spark, fixed) if fixed else discovery.probed_seed_codes(fetch)
+
+
+def resolve_candidates(spark: SparkSession, data_dir: str, seed_codes: list[str] | None = None) -> DataFrame:
     fetch = fetch_log(spark, data_dir)
-    out = discovery.resolve_candidates(discovery.candidate_ids(spark), fetch)
+    out = discovery.resolve_candidates(discovery.candidate_ids(seeds(spark, fetch, seed_codes)), fetch)
     return out.select("bac_value", "ramz_code", "pattern", "ramz_id", "url")
 
 
@@ -65,7 +71,7 @@ def _sources(spark: SparkSession, data_dir: str):
     fetch = fetch_log(spark, data_dir)
     requests = cut_lineage(discovery.search_requests(fetch))
     form = discovery.first_productive_endpoint(requests, fetch)
-    pattern = discovery.resolve_candidates(discovery.candidate_ids(spark), fetch)
+    pattern = discovery.resolve_candidates(discovery.candidate_ids(seeds(spark, fetch)), fetch)
     snapshot = snap.latest_snapshot_links(snap.link_snapshots(spark, data_dir))
     return fetch, requests, form, pattern, snapshot
 
