@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files catalogue_spark.zip -m catalogue_spark plans.crawl.collect_links /data/tables \
+    spark-submit --py-files catalogue_spark.zip catalogue_spark/__main__.py plans.crawl.collect_links /data/tables \
         --out /data/results/collect_links
 
 or ``python -m catalogue_spark plans.reports.top_universities /data/tables --show 10``.
