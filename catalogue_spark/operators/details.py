@@ -219,24 +219,24 @@ def label_values(fetch: DataFrame) -> DataFrame:
     rows = detail_pages(fetch).select("fetch_id", F.explode(table_rows(F.col("html"))).alias("r"))
     return (rows.select("fetch_id", F.col("r.pos").alias("pos"), F.col("r.label").alias("label"),
                         F.col("r.value").alias("value"))
-            .dropDuplicates(["fetch_id", "pos"]))
+            .distinct())
 
 
 def detail_fields(fetch: DataFrame) -> DataFrame:
     """One row per detail page with the 13 table fields (``''`` when missing)."""
     pages = parsed(detail_pages(fetch), ["fetch_id"])
-    return pages.select("fetch_id", *[F.col("page")[f].alias(f) for f in site.DETAIL_FIELDS]).dropDuplicates(["fetch_id"])
+    return pages.select("fetch_id", *[F.col("page")[f].alias(f) for f in site.DETAIL_FIELDS]).distinct()
 
 
 def institution_contact(fetch: DataFrame) -> DataFrame:
     """One row per detail page: institution name, address and phone."""
     pages = parsed(detail_pages(fetch), ["fetch_id"])
     return pages.select("fetch_id", *[F.col("page")[f].alias(f) for f in ("institution", "address", "phone")]
-                        ).dropDuplicates(["fetch_id"])
+                        ).distinct()
 
 
 def score_history(fetch: DataFrame) -> DataFrame:
     """One row per detail page and year of its score history."""
     pages = detail_pages(fetch).select("fetch_id", F.explode(history_pairs(F.col("html"))).alias("p"))
     return pages.select("fetch_id", F.col("p.year").alias("year"), F.col("p.score").alias("score")
-                        ).dropDuplicates(["fetch_id", "year"])
+                        ).distinct()

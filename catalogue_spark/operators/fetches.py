@@ -53,13 +53,13 @@ def attach_pages(links: DataFrame, fetch: DataFrame, with_html: bool = True) ->
     joined = links.join(latest, "url", "left")
     if not with_html:
         return joined
-    page = bodies(fetch, joined.filter(F.col("fetch_id").isNotNull())).dropDuplicates(["fetch_id"])
+    page = bodies(fetch, joined.filter(F.col("fetch_id").isNotNull())).distinct()
     return joined.join(page, "fetch_id", "left")
 
 
 def fetch_outcomes(fetch: DataFrame) -> DataFrame:
     """One row per distinct fetch: success when status is 200, even with an empty body."""
-    rows = fetch.select("fetch_id", "url", "method", "status").dropDuplicates(["fetch_id"])
+    rows = fetch.select("fetch_id", "url", "method", "status").distinct()
     return rows.withColumn("outcome", F.when(F.col("status") == 200, "success").otherwise("failure"))
 
 
@@ -122,7 +122,7 @@ def batch_progress(attached: DataFrame, size: int = 100) -> DataFrame:
 def fetch_retry_stats(fetch: DataFrame) -> DataFrame:
     """Per detail URL: attempts, failures, first good response, and whether a success
     followed a failure."""
-    rows = compact(fetch).filter((F.col("method") == "GET") & F.col("url").contains("filiere.php?id=")).dropDuplicates(["fetch_id"])
+    rows = compact(fetch).filter((F.col("method") == "GET") & F.col("url").contains("filiere.php?id=")).distinct()
     failed = F.coalesce(F.col("status") != 200, F.lit(True))
     good = (F.col("status") == 200) & F.col("has_html")
     per_url = rows.groupBy("url").agg(

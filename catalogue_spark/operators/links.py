@@ -151,7 +151,7 @@ _OUT = ["page_fetch_id", "bac_value", "ramz_code", "ramz_id", "url", "pos"]
 def links_by_method(fetch: DataFrame, method: str, base: str = site.ROOT_URL) -> DataFrame:
     """Candidates of one extractor (``popup``, ``cell`` or ``direct``), one row per anchor."""
     c = _candidates(fetch, base).filter(F.col("method") == method)
-    return c.select(*_OUT).dropDuplicates(["page_fetch_id", "pos"])
+    return c.select(*_OUT).distinct()
 
 
 def popup_links(fetch: DataFrame, base: str = site.ROOT_URL) -> DataFrame:

@@ -144,5 +144,5 @@ def nested_markup_elements(fetch: DataFrame) -> DataFrame:
     text, and reason (set when the page could not be parsed).
     """
     pages = good_pages(fetch).filter(needs_parser(F.col("html"))).select("fetch_id", "html")
-    # Copies of a fetch_id parse alike; only the compact element rows are de-duplicated.
-    return pages.mapInPandas(_batches, ELEMENT_SCHEMA).dropDuplicates(["fetch_id", "kind", "pos"])
+    # Copies of a fetch_id are identical and parse alike; only the element rows are de-duplicated.
+    return pages.mapInPandas(_batches, ELEMENT_SCHEMA).distinct()

@@ -88,7 +88,7 @@ def form_controls(pages: DataFrame) -> DataFrame:
         F.when(F.col("c").isNotNull(), F.coalesce(attribute(F.col("c"), "name"), F.lit("No name"))).alias("name"),
         F.when(F.col("c").isNotNull(), F.coalesce(attribute(F.col("c"), "type"), tag)).alias("type"),
     )
-    return out.dropDuplicates(["fetch_id", "form_pos", "control_pos"])
+    return out.distinct()
 
 
 def select_summary(pages: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def select_summary(pages: DataFrame) -> DataFrame:
         F.transform(F.slice(opts, 1, 3), lambda o: F.coalesce(attribute(o["tag"], "value"), F.lit("No value"))).alias("first_values"),
         F.greatest(n - 3, F.lit(0)).cast("int").alias("remaining"),
     )
-    return out.dropDuplicates(["fetch_id", "form_pos", "select_pos"])
+    return out.distinct()
 
 
 def script_profile(pages: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def script_profile(pages: DataFrame) -> DataFrame:
         F.size(F.filter(bodies, lambda b: b.contains("function"))).cast("int").alias("with_function"),
         F.size(F.filter(bodies, lambda b: b.contains("submit"))).cast("int").alias("with_submit"),
     )
-    return out.dropDuplicates(["fetch_id"])
+    return out.distinct()
 
 
 def section_links(pages: DataFrame, needle: str = "ar/", keep: int = 5, width: int = 50) -> DataFrame:
@@ -136,7 +136,7 @@ def section_links(pages: DataFrame, needle: str = "ar/", keep: int = 5, width: i
         F.transform(first, lambda a: a["href"]).alias("first_hrefs"),
         F.transform(first, lambda a: F.substring(a["text"], 1, width)).alias("first_texts"),
     )
-    return out.dropDuplicates(["fetch_id"])
+    return out.distinct()
 
 
 def element_counts(pages: DataFrame) -> DataFrame:
@@ -146,12 +146,12 @@ def element_counts(pages: DataFrame) -> DataFrame:
         "fetch_id",
         *[F.regexp_count(html, F.lit(r"(?i)<" + t + r"\b")).cast("int").alias(t + "s") for t in ("form", "table", "select")]
     )
-    return out.dropDuplicates(["fetch_id"])
+    return out.distinct()
 
 
 def page_snapshot_names(pages: DataFrame) -> DataFrame:
     """Per page: the file name derived from its URL."""
-    return pages.select("fetch_id", "url", url_slug(F.col("url")).alias("name")).dropDuplicates(["fetch_id"])
+    return pages.select("fetch_id", "url", url_slug(F.col("url")).alias("name")).distinct()
 
 
 __all__ = ["home_pages", "page_options", "keep_option", "bac_options", "page_forms", "first_form_action",

@@ -92,5 +92,5 @@ def approx_daily_urls(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     Copies are removed by fetch_id first, so the day totals are plain counts; the URL count
     is a HyperLogLog++ sketch merged across partitions (relative error ``rsd``).
     """
-    rows = fetch_log(spark, data_dir).select("fetch_id", "url", F.to_date("fetched_at").alias("day")).dropDuplicates(["fetch_id"])
+    rows = fetch_log(spark, data_dir).select("fetch_id", "url", F.to_date("fetched_at").alias("day")).distinct()
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("url", rsd).alias("urls"))

@@ -180,7 +180,7 @@ def parsed_pages(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """``(fetch_id, page)`` for the given responses: bodies are semi-joined to the id list,
     parsed where they are read, and only the compact parse result is de-duplicated."""
     return (fetches.bodies(fetch, fetch_ids).select("fetch_id", page_of("html").alias("page"))
-            .dropDuplicates(["fetch_id"]))
+            .distinct())
 
 
 def build_records(attached: DataFrame, fetch: DataFrame, run_ts: str | None = site.DEFAULT_RUN_TS,
@@ -191,7 +191,10 @@ def build_records(attached: DataFrame, fetch: DataFrame, run_ts: str | None = si
     ``keep_fetch`` the response's ``fetched_at`` and ``fetch_id`` are kept, for merging.
     """
     good = attached.filter((F.col("status") == 200) & F.col("has_html"))
-    pages = parsed_pages(fetch, good)
+    # Only good GET responses can be winners: filter them before the semi-join.
+    good_fetches = fetch.filter((F.col("method") == "GET") & (F.col("status") == 200)
+                                & F.col("html").isNotNull() & (F.col("html") != ""))
+    pages = parsed_pages(good_fetches, good)
     joined = good.join(pages, "fetch_id")
     stamp = F.lit(run_ts) if run_ts is not None else iso_stamp(F.col("fetched_at"))
     extra = [F.col("fetched_at"), F.col("fetch_id")] if keep_fetch else []
@@ -271,7 +274,7 @@ def resume_pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     files = snap.latest_snapshot_files(snap.link_snapshots(spark, data_dir))
     rows = files.select("folder", "modified_at", F.explode(snap.parse_links(F.col("content"))).alias("l"))
     links = rows.select("folder", "modified_at", *[F.col("l")[f].alias(f) for f in ["bac_value", "ramz_code", "ramz_id", "url"]]
-                        ).dropDuplicates(["folder", "bac_value", "ramz_code", "ramz_id", "url"])
+                        ).distinct()
     fetch = fetches.compact(fetch_log(spark, data_dir))
     good = (fetch.filter((F.col("method") == "GET") & (F.col("status") == 200) & F.col("has_html"))
             .select(F.col("url").alias("g_url"), "fetched_at"))
