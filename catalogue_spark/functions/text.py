@@ -60,3 +60,9 @@ def iso_stamp(ts: Column) -> Column:
 def run_stamp(ts: Column) -> Column:
     """``yyyyMMdd_HHmmss`` suffix used to name the files of one run."""
     return F.date_format(ts, "yyyyMMdd_HHmmss")
+
+
+def clean_lines(c: Column) -> Column:
+    """Split text into lines, strip each, drop blank ones and join the rest with newlines."""
+    lines = F.transform(F.split(c, r"\r\n|\r|\n"), ustrip)
+    return F.array_join(F.filter(lines, lambda ln: ln != ""), "\n")

@@ -98,3 +98,19 @@ def ramz_code_of(ramz_id: Column) -> Column:
 def url_slug(url: Column) -> Column:
     """File name for a page: ``/`` and ``.`` become ``_``, ``:`` is dropped, ``.html`` appended."""
     return F.concat(F.translate(url, "/.:", "__"), F.lit(".html"))
+
+
+def id_prefix(ramz_id: Column, ramz_code: Column) -> Column:
+    """The page id with its programme code removed: the bac prefix, or ``''``."""
+    return F.replace(ramz_id, ramz_code, F.lit(""))
+
+
+def range_start(ramz_code: Column) -> Column:
+    """First code of a code's range: its first three digits followed by ``01``."""
+    return F.concat(F.substring(ramz_code, 1, 3), F.lit("01")).try_cast("int")
+
+
+def detail_url(base: str, ramz_id: Column) -> Column:
+    """URL of a programme's detail page."""
+    from catalogue_spark import site
+    return F.concat(F.lit(base + site.DETAIL_PATH), ramz_id)

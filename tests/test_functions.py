@@ -114,3 +114,12 @@ def test_name_key_absorbs_spelling_variants(spark):
 def test_entities_match_python_unescape(spark):
     text = "x &lt;y&gt; &quot;z&quot; &#39;q&#39; &copy; &#1589;"
     assert one(spark, element_text, text) == pyhtml.unescape(text).strip()
+
+
+def test_code_range_helpers_and_clean_lines(spark):
+    from catalogue_spark.functions import clean_lines, detail_url, id_prefix, range_start
+    df = spark.createDataFrame([("310045", "10045", " a \n\n  b\r\nc  ")], "rid string, code string, t string")
+    r = df.select(id_prefix(F.col("rid"), F.col("code")).alias("p"), range_start(F.col("code")).alias("s"),
+                  detail_url("https://guide.example", F.col("rid")).alias("u"), clean_lines(F.col("t")).alias("c")).first()
+    assert (r.p, r.s, r.c) == ("3", 10001, "a\nb\nc")
+    assert r.u == "https://guide.example/ar/dynamique/filiere.php?id=310045"
