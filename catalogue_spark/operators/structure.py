@@ -6,7 +6,7 @@ compact rows (which also removes copies of a fetch_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogue_spark import site
@@ -29,7 +29,7 @@ def home_pages(fetch: DataFrame) -> DataFrame:
     return good_pages(fetch).filter(is_home(F.col("url")))
 
 
-def page_options(html) -> "F.Column":
+def page_options(html) -> Column:
     """``array<struct<pos, value, text>>`` of the options of every select, in document order."""
     selects = elements(markup_only(html), "select")
     opts = F.flatten(F.transform(selects, lambda s: elements(s["inner"], "option", _OPTION_END)))
@@ -53,7 +53,7 @@ def bac_options(pages: DataFrame) -> DataFrame:
     return first.select("fetch_id", "value", F.col("o.text").alias("text"), F.col("o.pos").alias("pos"))
 
 
-def page_forms(html) -> "F.Column":
+def page_forms(html) -> Column:
     """``array<struct<form_pos, action, method, tag_html>>`` of the page's forms, with their inner markup."""
     forms = elements(markup_only(html), "form")
     return F.transform(forms, lambda f, i: F.struct(
@@ -64,7 +64,7 @@ def page_forms(html) -> "F.Column":
     ))
 
 
-def first_form_action(html) -> "F.Column":
+def first_form_action(html) -> Column:
     """The ``action`` of the page's first form; null without a form or action."""
     return F.get(page_forms(html), 0)["action"]
 

@@ -7,7 +7,7 @@ content is parsed by the JVM's JSON reader, once per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogue_spark import site
@@ -20,15 +20,15 @@ def link_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "link_snapshots")
 
 
-def file_name(path):
+def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def folder(path):
+def folder(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
-def parse_links(content) -> "F.Column":
+def parse_links(content: Column) -> Column:
     """The file's links, or null unless the text is one JSON array of objects."""
     text = F.trim(content)
     is_array = text.startswith("[") & text.endswith("]") & F.json_array_length(content).isNotNull()

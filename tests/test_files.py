@@ -8,7 +8,7 @@ from datetime import datetime
 
 from catalogue_spark import site
 from catalogue_spark.plans import archive
-from catalogue_spark.sources import snapshots, writers
+from catalogue_spark.sources import snapshots
 from catalogue_spark.streaming import outcomes
 from tests.test_profiles import records
 
