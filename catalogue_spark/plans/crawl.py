@@ -16,7 +16,7 @@ from catalogue_spark.operators import discovery, fetches, links as link_ops
 from catalogue_spark.operators.details import page_of, record_columns
 from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources import snapshots as snap
-from catalogue_spark.sources.tables import fetch_log
+from catalogue_spark.sources.tables import fetch_log, spread
 
 RECORD_ORDER = site.RECORD_COLUMNS
 
@@ -176,31 +176,27 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("bac_value", "ramz_code", "url", "status", "html", "error", "fetched_at")
 
 
-def parsed_pages(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """``(fetch_id, page)`` for the given responses: bodies are semi-joined to the id list,
-    parsed where they are read, and only the compact parse result is de-duplicated."""
-    return (fetches.bodies(fetch, fetch_ids).select("fetch_id", page_of("html").alias("page"))
-            .dropDuplicates(["fetch_id"]))
-
-
 def build_records(attached: DataFrame, fetch: DataFrame, run_ts: str | None = site.DEFAULT_RUN_TS,
                   keep_fetch: bool = False) -> DataFrame:
     """Records for attached links whose response is a 200 with a body.
 
-    With ``run_ts`` None the extraction time is the response's own fetch time. With
-    ``keep_fetch`` the response's ``fetched_at`` and ``fetch_id`` are kept, for merging.
+    The good links (bounded by the site's link count, so AQE broadcasts them) are joined
+    straight to the good GET bodies, which are parsed where they are read; copies of a
+    fetch are removed afterwards on the compact records, by link. With ``run_ts`` None the
+    extraction time is the response's own fetch time. With ``keep_fetch`` the response's
+    ``fetched_at`` and ``fetch_id`` are kept, for merging.
     """
-    good = attached.filter((F.col("status") == 200) & F.col("has_html"))
-    # Only good GET responses can be winners: filter them before the semi-join.
-    good_fetches = fetch.filter((F.col("method") == "GET") & (F.col("status") == 200)
-                                & F.col("html").isNotNull() & (F.col("html") != ""))
-    pages = parsed_pages(good_fetches, good)
-    joined = good.join(pages, "fetch_id")
+    good = attached.filter((F.col("status") == 200) & F.col("has_html")).drop("status", "error", "has_html")
+    bodies = fetch.filter((F.col("method") == "GET") & (F.col("status") == 200)
+                          & F.col("html").isNotNull() & (F.col("html") != "")).select("fetch_id", "html")
+    joined = spread(bodies.join(good, "fetch_id"), basis=bodies)
+    parsed = joined.select(*good.columns, page_of("html").alias("page"))
     stamp = F.lit(run_ts) if run_ts is not None else iso_stamp(F.col("fetched_at"))
     extra = [F.col("fetched_at"), F.col("fetch_id")] if keep_fetch else []
-    return joined.select(*record_columns(F.col("page"), bac_value=F.col("bac_value"), ramz_code=F.col("ramz_code"),
-                                         ramz_url=F.col("url"), bac_type=F.col("bac_text"), extraction_timestamp=stamp),
-                         *extra)
+    out = parsed.select(*record_columns(F.col("page"), bac_value=F.col("bac_value"), ramz_code=F.col("ramz_code"),
+                                        ramz_url=F.col("url"), bac_type=F.col("bac_text"), extraction_timestamp=stamp),
+                        F.col("ramz_id").alias("_ramz_id"), *extra)
+    return out.dropDuplicates(["bac_value", "ramz_code", "_ramz_id", "ramz_url"]).drop("_ramz_id")
 
 
 def records(spark: SparkSession, data_dir: str, run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
