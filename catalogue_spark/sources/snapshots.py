@@ -73,8 +73,9 @@ def latest_snapshot_links(snapshots: DataFrame) -> DataFrame:
 def link_set(snapshots: DataFrame) -> DataFrame:
     """Distinct links ``(bac_value, ramz_code, ramz_id, url)`` of all valid ``ramz_links_`` files.
 
-    ``bac_text`` is taken from the link's first occurrence by (path, idx).
+    ``bac_text`` is taken from the link's first occurrence by (path, idx) that has one.
     """
     links = snapshot_links(snapshots)
+    first = F.struct(F.col("bac_text").isNull(), F.col("path"), F.col("idx"))
     return (links.groupBy("bac_value", "ramz_code", "ramz_id", "url")
-            .agg(F.min_by("bac_text", F.struct("path", "idx")).alias("bac_text")))
+            .agg(F.min_by("bac_text", first).alias("bac_text")))
