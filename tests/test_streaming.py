@@ -14,3 +14,15 @@ def test_stream_records_equal_batch_and_survive_restart(spark, sf001, scratch):
     want = sorted(map(tuple, batch.collect()), key=repr)
     assert first == want == again
     assert len({r[1] for r in first}) == len(first)
+
+
+def test_stream_outcome_counts_equal_batch_counts(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from catalogue_spark.streaming import outcomes
+    got = sorted(map(tuple, outcomes.stream_outcome_counts(spark, sf001, scratch).collect()))
+    rows = fetch_log(spark, sf001).select("fetch_id", "url", "status", "fetched_at").distinct()
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    want = rows.groupBy(outcomes.url_kind(F.col("url")).alias("kind"), F.to_date("fetched_at").alias("day")).agg(
+        F.count_if(ok).alias("successes"), F.count_if(~ok).alias("failures"))
+    assert got == sorted(map(tuple, want.collect()))
