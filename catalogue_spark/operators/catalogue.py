@@ -338,3 +338,37 @@ SELECT ramz_id, year, score, lag(year) OVER w AS prev_year, CAST(score - lag(sco
 FROM {_VALID} WHERE valid
 WINDOW w AS (PARTITION BY ramz_id ORDER BY year)
 """
+
+
+def score_history_gaps(catalogue: DataFrame) -> DataFrame:
+    """Per programme: first and last year with a valid score, how many years have one, and
+    the years missing in between (sorted). Each programme's span is at most a few decades,
+    so the year sequence is built per row."""
+    years = valid_scores(catalogue).groupBy("ramz_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.array_sort(F.collect_set("year")).alias("_years"))
+    span = F.sequence(F.col("first_year"), F.col("last_year"))
+    return years.select("ramz_id", "first_year", "last_year", F.size("_years").cast("long").alias("years"),
+                        F.array_sort(F.array_except(span, F.col("_years"))).alias("missing"))
+
+
+DRIFT_FIELDS = [("university", "university_name"), ("specialization", "table_specialization"),
+                ("institution", "table_institution"), ("last_oriented_score_2024", "score_2024")]
+
+
+def catalogue_drift(records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Crawled records against the published catalogue, matched on the page id.
+
+    One row per record whose page id is in the catalogue: the sorted names of the record
+    fields that differ from the catalogue's (university, specialization, institution, and
+    the latest score against the catalogue's 2024 score), compared after stripping ends.
+    """
+    from catalogue_spark.functions.urls import query_param
+    rec = records.select("bac_value", "ramz_url", query_param(F.col("ramz_url"), "id").alias("ramz_id"),
+                         *[F.col(r) for r, _ in DRIFT_FIELDS])
+    cat = distinct_rows(catalogue).select("ramz_id", "university_name", "table_specialization", "table_institution",
+                                          F.col("historical_scores")["2024"].alias("score_2024"))
+    both = rec.join(cat, "ramz_id")
+    diffs = F.array_compact(F.array(*[
+        F.when(~ustrip(F.col(r)).eqNullSafe(ustrip(F.col(c))), F.lit(r)) for r, c in DRIFT_FIELDS]))
+    return both.select("bac_value", "ramz_url", "ramz_id", F.array_sort(diffs).alias("changed"))

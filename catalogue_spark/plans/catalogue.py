@@ -94,3 +94,13 @@ def approx_daily_urls(spark: SparkSession, data_dir: str, rsd: float = 0.01) ->
     """
     rows = fetch_log(spark, data_dir).select("fetch_id", "url", F.to_date("fetched_at").alias("day")).distinct()
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("url", rsd).alias("urls"))
+
+
+def score_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.score_history_gaps(_catalogue(spark, data_dir))
+
+
+def catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl's records against the published catalogue (see ``operators.catalogue``)."""
+    from catalogue_spark.plans.crawl import records
+    return cat.catalogue_drift(records(spark, data_dir), _catalogue(spark, data_dir))
