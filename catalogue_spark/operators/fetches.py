@@ -79,24 +79,28 @@ def outcome_counts(attached: DataFrame) -> DataFrame:
     )))
 
 
-def dense_index(df: DataFrame, order: list[str], name: str = "n") -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order`` without moving them into one task.
-
-    Rows are range-partitioned and sorted; each partition's count gives its offset (a table
-    with one row per partition), and a row's number is its offset plus its place in the
-    partition. ``order`` must be a total order for the numbering to be deterministic.
+def dense_index(df: DataFrame, order: list[str], buckets: list, name: str = "n") -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without moving them all into one task.
+
+    ``buckets`` are Columns whose values split ``order`` into contiguous ranges (for example
+    the first key, then a prefix of the second). Rows are numbered inside their bucket, and
+    each bucket's offset is the running count of the buckets before it, taken from a table
+    with one row per bucket. Everything is computed from the rows' own values, so a
+    recomputation after a lost executor gives the same numbers.
     """
-    spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    tagged = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    keyed = df.select("*", *[b.alias(f"_b{i}") for i, b in enumerate(buckets)])
+    bcols = [f"_b{i}" for i in range(len(buckets))]
+    counts = keyed.groupBy(*bcols).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy(*[F.col(c).asc_nulls_first() for c in bcols]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bcols, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*bcols).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = keyed.withColumn("_local", F.row_number().over(within) - 1).alias("l")
+    offs = offsets.alias("o")
+    # Null-safe: a row without a bac or code is still numbered.
+    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in bcols]
+    joined = local.join(offs, cond).select("l.*", F.col("o._offset").alias("_offset"))
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop(*bcols, "_local", "_offset"))
 
 
 def batch_progress(attached: DataFrame, size: int = 100) -> DataFrame:
@@ -106,7 +110,9 @@ def batch_progress(attached: DataFrame, size: int = 100) -> DataFrame:
     """
     order = ["bac_value", "ramz_code", "url", "ramz_id"]
     ok = (F.col("status") == 200) & F.coalesce(F.col("has_html"), F.lit(False))
-    numbered = dense_index(attached.select(*order, F.coalesce(ok, F.lit(False)).alias("ok")), order)
+    # Buckets: the bac, then the first three digits of the code (contiguous in this order).
+    buckets = [F.col("bac_value"), F.substring("ramz_code", 1, 3)]
+    numbered = dense_index(attached.select(*order, F.coalesce(ok, F.lit(False)).alias("ok")), order, buckets)
     per_batch = numbered.groupBy((F.col("n") / F.lit(size)).cast("long").alias("batch")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("ok"))
     upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
@@ -169,3 +175,52 @@ SELECT url, count(*) AS attempts,
                 < max(fetched_at) FILTER (WHERE status = 200 AND has_html), false) AS recovered
 FROM r GROUP BY url
 """
+
+# Links with their URL's latest GET row (shared CTE prefix, after the link set of
+# ``sources.snapshots.LINK_SET``).
+ATTACHED = """
+latest_get AS (SELECT url, fetch_id, status, html, error, fetched_at
+               FROM (SELECT DISTINCT * FROM fetch_log WHERE method = 'GET')
+               QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+attached AS (SELECT s.bac_value, s.ramz_code, s.ramz_id, s.url, s.bac_text, g.fetch_id, g.status, g.html, g.error,
+                    g.fetched_at, g.status = 200 AND g.html IS NOT NULL AND g.html <> '' AS good
+             FROM link_set s LEFT JOIN latest_get g USING (url))
+"""
+
+
+def _with_links(sql: str) -> str:
+    from catalogue_spark.sources.snapshots import LINK_SET
+    return f"WITH {LINK_SET}, {ATTACHED}\n{sql}"
+
+
+ATTACH_PAGES_SQL = _with_links("SELECT bac_value, ramz_code, url, status, html, error, fetched_at FROM attached")
+
+PARSE_REJECTS_SQL = _with_links("""
+SELECT bac_value, ramz_code, url,
+       CASE WHEN fetch_id IS NULL OR status IS NULL OR status <> 200 THEN 'fetch' ELSE 'parse' END AS stage,
+       CASE WHEN fetch_id IS NULL THEN 'not fetched' WHEN status IS NULL THEN error
+            WHEN status <> 200 THEN 'status ' || status ELSE 'No HTML content' END AS reason
+FROM attached WHERE NOT coalesce(good, false)
+""")
+
+OUTCOME_COUNTS_SQL = _with_links("""
+SELECT 'fetch' AS stage, count(*) FILTER (WHERE status = 200) AS successes,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures FROM attached
+UNION ALL
+SELECT 'parse', count(*) FILTER (WHERE good), count(*) FILTER (WHERE status = 200 AND NOT good) FROM attached
+""")
+
+CRAWL_COVERAGE_SQL = _with_links("""
+SELECT bac_value, count(*) AS links, count(*) FILTER (WHERE status = 200) AS fetched,
+       count(*) FILTER (WHERE coalesce(good, false)) AS parsed, count(*) FILTER (WHERE NOT coalesce(good, false)) AS rejected
+FROM attached GROUP BY bac_value
+""")
+
+BATCH_PROGRESS_SQL = _with_links("""
+, numbered AS (SELECT (row_number() OVER (ORDER BY bac_value NULLS FIRST, ramz_code NULLS FIRST, url NULLS FIRST,
+                                                       ramz_id NULLS FIRST) - 1) // 100 AS batch,
+                      coalesce(good, false) AS ok FROM attached),
+per_batch AS (SELECT batch, count(*) AS n, count(*) FILTER (WHERE ok) AS ok FROM numbered GROUP BY batch)
+SELECT batch, sum(n) OVER w AS processed, sum(ok) OVER w AS succeeded, sum(n - ok) OVER w AS failed
+FROM per_batch WINDOW w AS (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")

@@ -79,3 +79,57 @@ def link_set(snapshots: DataFrame) -> DataFrame:
     first = F.struct(F.col("bac_text").isNull(), F.col("path"), F.col("idx"))
     return (links.groupBy("bac_value", "ramz_code", "ramz_id", "url")
             .agg(F.min_by("bac_text", first).alias("bac_text")))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the link files: a file counts only when it is a JSON array
+# of objects. `LINK_ROWS` is a shared CTE prefix with one row per link object of every file.
+
+LINK_ROWS = """
+files AS (SELECT path, modified_at, content, regexp_extract(path, '[^/]*$') AS name,
+                 regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+          FROM link_snapshots),
+valid AS (SELECT * FROM files
+          WHERE json_valid(content) AND json_type(content) = 'ARRAY'
+            AND (json_array_length(content) = 0
+                 OR list_bool_and(list_transform(CAST(json_extract(content, '$[*]') AS JSON[]),
+                                                 lambda x: json_type(x) = 'OBJECT')))),
+elements AS (SELECT path, name, folder, modified_at, content,
+                    unnest(range(json_array_length(content)::BIGINT)) AS i
+             FROM valid),
+link_rows AS (SELECT path, name, folder, modified_at, CAST(i AS INTEGER) AS idx,
+                     json_extract_string(content, '$[' || i || '].ramz_code') AS ramz_code,
+                     json_extract_string(content, '$[' || i || '].ramz_id') AS ramz_id,
+                     json_extract_string(content, '$[' || i || '].url') AS url,
+                     json_extract_string(content, '$[' || i || '].bac_value') AS bac_value,
+                     json_extract_string(content, '$[' || i || '].bac_text') AS bac_text
+              FROM elements)
+"""
+
+SNAPSHOT_LINKS_SQL = f"""
+WITH {LINK_ROWS}
+SELECT path, idx, ramz_code, ramz_id, url, bac_value, bac_text FROM link_rows WHERE starts_with(name, 'ramz_links_')
+"""
+
+LINK_DISTRIBUTION_SQL = f"""
+WITH {LINK_ROWS}
+SELECT coalesce(bac_text, 'Unknown') AS bac_text, count(*) AS count
+FROM link_rows WHERE starts_with(name, 'ramz_links_') GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+LATEST_SNAPSHOT_LINKS_SQL = f"""
+WITH {LINK_ROWS},
+newest AS (SELECT folder, path FROM files WHERE contains(name, 'ramz') AND ends_with(name, '.json')
+           QUALIFY row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, path DESC) = 1)
+SELECT l.folder, l.path, l.idx, l.ramz_code, l.ramz_id, l.url, l.bac_value, l.bac_text
+FROM link_rows l JOIN newest USING (path)
+"""
+
+# Distinct links of the valid ramz_links_ files, with the first bac text that is present.
+LINK_SET = f"""
+{LINK_ROWS},
+link_set AS (SELECT bac_value, ramz_code, ramz_id, url,
+                    arg_min(bac_text, struct_pack(missing := bac_text IS NULL, p := path, i := idx)) AS bac_text
+             FROM link_rows WHERE starts_with(name, 'ramz_links_')
+             GROUP BY bac_value, ramz_code, ramz_id, url)
+"""
