@@ -372,3 +372,12 @@ def catalogue_drift(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     diffs = F.array_compact(F.array(*[
         F.when(~ustrip(F.col(r)).eqNullSafe(ustrip(F.col(c))), F.lit(r)) for r, c in DRIFT_FIELDS]))
     return both.select("bac_value", "ramz_url", "ramz_id", F.array_sort(diffs).alias("changed"))
+
+SCORE_HISTORY_GAPS_SQL = f"""
+WITH v AS (SELECT * FROM {_VALID} WHERE valid),
+y AS (SELECT ramz_id, min(year) AS first_year, max(year) AS last_year, list_sort(list_distinct(list(year))) AS ys
+      FROM v GROUP BY ramz_id)
+SELECT ramz_id, first_year, last_year, len(ys) AS years,
+       list_filter(range(first_year, last_year + 1), lambda x: NOT list_contains(ys, x)) AS missing
+FROM y
+"""

@@ -133,3 +133,14 @@ link_set AS (SELECT bac_value, ramz_code, ramz_id, url,
              FROM link_rows WHERE starts_with(name, 'ramz_links_')
              GROUP BY bac_value, ramz_code, ramz_id, url)
 """
+
+RESUME_PENDING_FETCHES_SQL = f"""
+WITH {LINK_ROWS},
+newest AS (SELECT folder, path, modified_at FROM files WHERE contains(name, 'ramz') AND ends_with(name, '.json')
+           QUALIFY row_number() OVER (PARTITION BY folder ORDER BY modified_at DESC, path DESC) = 1),
+links AS (SELECT DISTINCT l.folder, n.modified_at, l.bac_value, l.ramz_code, l.ramz_id, l.url
+          FROM link_rows l JOIN newest n USING (path))
+SELECT folder, bac_value, ramz_code, ramz_id, url FROM links k
+WHERE NOT EXISTS (SELECT 1 FROM fetch_log f WHERE f.url = k.url AND f.method = 'GET' AND f.status = 200
+                  AND f.html IS NOT NULL AND f.html <> '' AND f.fetched_at >= k.modified_at)
+"""
