@@ -65,3 +65,16 @@ k AS (SELECT path, CASE WHEN n = 0 THEN 'empty'
       FROM a)
 SELECT path, kind, (kind = 'jpeg' AND ext IN ('.jpg', '.jpeg')) OR (kind = 'png' AND ext = '.png') AS ok FROM k
 """
+
+# Reference SQL (DuckDB) for the probe summary.
+PROBE_SUMMARY_SQL = """
+WITH p AS (SELECT path, body FROM probe_logs WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (SELECT path, body, unnest(json_keys(body)) AS key FROM p),
+c AS (SELECT key, json_extract(body, '$."' || key || '".success') AS s,
+             coalesce(json_extract_string(body, '$.test_university.table_institution'),
+                      json_extract_string(body, '$.test_university.institution')) AS inst
+      FROM k WHERE key NOT IN ('timestamp', 'test_university'))
+SELECT key AS "check", count(*) AS runs, count(*) FILTER (WHERE json_extract_string(s, '$') = 'true') AS successes,
+       count(*) FILTER (WHERE inst IS NOT NULL AND inst <> '') AS with_institution
+FROM c WHERE json_type(s) = 'BOOLEAN' GROUP BY key
+"""
