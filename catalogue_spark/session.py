@@ -1,17 +1,25 @@
-"""Where jobs put their files when the caller names no folder."""
+"""Where jobs put files that outlive a task: outputs without a named folder, and checkpoints."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, else the warehouse."""
+    """The folder all executors share, named by ``spark.checkpoint.dir``.
+
+    Only a local master, where one machine runs every task, gets a new temporary folder when
+    none is named; on a cluster other executors could not read it, so that is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="catalogue-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -20,13 +28,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder when one is configured, so iterative
-    jobs keep a short lineage and recover from lost executors by re-reading it."""
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, so iterative jobs keep a short
+    lineage and recover from lost executors by re-reading it."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(output_root(df.sparkSession))
     return df.checkpoint(eager=True)
