@@ -15,50 +15,41 @@ separator still takes a place. Memory is bounded by one block or one document.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogue_spark.llm.pretokens import Remembered, is_unusual, load, merge, tokenizer_path
+from catalogue_spark.llm.pretokens import BYTE_LETTERS, load, tokenizer_path
 from catalogue_spark.sources.tables import table
 
-#: How the byte-level vocabulary's tokenizer splits a text of plain Latin characters.
-SPLIT = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: Only with one of these may a pre-token hold more than one space.
-WIDE_SPACES = ("  ", " \n", " \t", " \r")
-
+#: How the byte-level vocabulary's tokenizer splits a text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Costs in units of one padded place: cut at a sentence end, cut inside a sentence, each window.
 SENTENCE_CUT, HARD_CUT, PER_WINDOW = 2.0, 12.0, 4.0
 
 
 class TextEncoder:
-    """Ids of texts, looked up word by word."""
+    """Ids of texts under the byte-level vocabulary file ``path``. The merging is done by
+    ``tiktoken``, which gives the same ids for less time."""
 
     def __init__(self, path: str, separator: int) -> None:
-        self.tokenizer = load(path)
-        self.last = np.array([separator], "<u4").tobytes()
-        self.pieces = Remembered(lambda piece: np.array([t.id for t in merge(self.tokenizer, piece)], "<u4").tobytes())
-        self.words = Remembered(lambda word: self.split(" " + word))
-
-    def split(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, SPLIT.findall(text)))
+        tokenizer = load(path)
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.vocabulary = {t: i for t, i in tokenizer.get_vocab().items() if t not in special}
+        byte_of = {c: b for b, c in BYTE_LETTERS.items()}
+        ranks = {bytes(byte_of.get(c, ord(c)) for c in t): i for t, i in self.vocabulary.items()}
+        self.merges = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.last = np.array([separator], "<u4")
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` and the separator."""
-        if is_unusual(text):
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        elif text.endswith(" ") or any(w in text for w in WIDE_SPACES):
-            ids = self.split(text)
-        else:
-            first, *words = text.split(" ")
-            ids = self.split(first) + b"".join(map(self.words.__getitem__, words))
-        return np.frombuffer(ids + self.last, "<u4")
+        return np.concatenate((self.merges.encode_to_numpy(text, allowed_special="all"), self.last))
 
 
 def choose_cuts(points: list[int], penalties: list[float], window: int) -> list[int]:
@@ -128,9 +119,8 @@ def pack_documents(docs: DataFrame, path: str, window: int = 2048, separator: in
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(path, separator)
-        vocabulary = encoder.tokenizer.get_vocab()
-        stop = np.zeros(len(vocabulary), bool)
-        stop[[i for t, i in vocabulary.items() if t.endswith((".", "!", "?", "Ċ"))]] = True  # the last is a line end
+        stop = np.zeros(encoder.merges.n_vocab, bool)
+        stop[[i for t, i in encoder.vocabulary.items() if t.endswith((".", "!", "?", "Ċ"))]] = True  # the last is a line end
         first, held, names, size = TaskContext.get().partitionId() << 40, [], [], 0
 
         def flush() -> pa.RecordBatch:
