@@ -17,7 +17,6 @@ from catalogue_spark.functions.text import (
     iso_stamp,
     name_key,
     percent,
-    run_stamp,
     ustrip,
 )
 from catalogue_spark.functions.urls import (
@@ -34,6 +33,6 @@ from catalogue_spark.functions.urls import (
 __all__ = [
     "attribute", "decode_entities", "element_text", "elements", "markup_only", "script_bodies",
     "start_tags", "strip_comments", "ascii_decimal", "ellipsize", "iso_stamp", "name_key",
-    "percent", "run_stamp", "ustrip", "query_param", "ramz_code_of", "resolve_url",
+    "percent", "ustrip", "query_param", "ramz_code_of", "resolve_url",
     "strip_fragment", "url_slug", "clean_lines", "detail_url", "id_prefix", "range_start",
 ]

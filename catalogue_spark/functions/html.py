@@ -15,6 +15,9 @@ Pages whose markup nests tables inside cells are handled by
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,28 +25,23 @@ from catalogue_spark.functions.core import let
 from catalogue_spark.functions.text import ustrip
 
 # Attributes inside a start tag: any character but '>' and quotes, or a quoted value.
-ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Possessive, so that a stray '<' before a long text costs neither time nor stack.
+ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 
 COMMENT = r"<!--.*?(?:-->|\z)"
 RAW_TEXT = r"<(script|style)\b" + ATTRS + r">.*?(?:</\1\s*>|\z)"
+# One attribute: its name, and its value with quotes if it has one.
+ATTRIBUTE = r"""([^\s=/>"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?"""
+# A table inside another one's cell.
+INNER_TABLE = r"(?is)<table\b(?:[^<]++|<(?!/?table\b))*+<table\b"
 # A tag to drop when taking text: start, end, doctype or processing instruction,
 # or a tag cut off at the end of a truncated page.
 ANY_TAG = r"</?[A-Za-z]" + ATTRS + r">|<[!?][^>]*>|</?[A-Za-z][^>]*\z"
 
-# Named character references found on the site, in the order they are decoded.
-# '&amp;' comes last so that '&amp;lt;' decodes to the text '&lt;'.
-NAMED_ENTITIES = [
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-    ("&laquo;", "«"),
-    ("&raquo;", "»"),
-    ("&hellip;", "…"),
-]
+# Every named character reference of HTML as a JSON map; '&amp;' is decoded on its own, last,
+# so that '&amp;lt;' decodes to the text '&lt;'.
+NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";") and name != "amp;"})
+NAMED_ENTITY = r"&[A-Za-z][A-Za-z0-9]*;"
 NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
@@ -84,7 +82,7 @@ def script_bodies(html: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the named references above and every numeric reference.
+    """Decode all named and numeric references.
 
     Text without ``&`` (nearly all of it) skips the decoding passes.
     """
@@ -92,9 +90,11 @@ def decode_entities(c: Column) -> Column:
 
 
 def _decode(c: Column) -> Column:
-    out = c
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(char))
+    texts = F.from_json(F.lit(NAMED_ENTITIES), "map<string,string>")
+
+    def named(o: Column) -> Column:
+        refs = F.array_distinct(F.regexp_extract_all(o, _lit(NAMED_ENTITY), F.lit(0)))
+        return F.aggregate(refs, o, lambda acc, ref: F.replace(acc, ref, F.coalesce(F.try_element_at(texts, ref), ref)))
 
     def code_point(ref: Column) -> Column:
         digits = F.regexp_extract(ref, r"&#([0-9]+);", 1)
@@ -110,7 +110,24 @@ def _decode(c: Column) -> Column:
         decoded = F.aggregate(refs, o, lambda acc, ref: F.replace(acc, ref, F.coalesce(to_char(ref), ref)))
         return F.when(o.contains("&#"), decoded).otherwise(o)
 
-    return F.replace(let(out, numeric), F.lit("&amp;"), F.lit("&"))
+    return F.replace(let(let(c, named), numeric), F.lit("&amp;"), F.lit("&"))
+
+
+def flatten_inner_tables(html: Column) -> Column:
+    """``html`` with the table markup inside other tables' cells removed and its text kept, so
+    that an outer cell reads as one cell."""
+    cells = r"(?is)</?(?:table|thead|tbody|tfoot|tr|td|th)\b" + ATTRS + ">"
+
+    def step(acc: Column, piece: Column) -> Column:
+        opens, closes = piece.rlike(r"(?i)\A<table\b"), piece.rlike(r"(?i)\A</table\b")
+        depth = F.greatest(acc["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0), F.lit(0))
+        text = (F.when(depth > 1, F.regexp_replace(piece, cells, " "))
+                .when(closes & (depth == 1), F.regexp_replace(piece, r"\A</[^>]*>", " ")).otherwise(piece))
+        return F.struct(depth.alias("depth"), F.concat(acc["out"], text).alias("out"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("out"))
+    return let(html, lambda h: F.when(h.rlike(INNER_TABLE), F.aggregate(
+        F.split(h, r"(?i)(?=</?table\b)"), start, step)["out"]).otherwise(h))
 
 
 def element_text(fragment: Column) -> Column:
@@ -123,14 +140,14 @@ def attribute(tag: Column, name: str) -> Column:
 
     The first occurrence wins, as in HTML. A bare attribute without ``=`` reads as ``''``.
     """
-    found = F.regexp_extract_all(
-        tag,
-        _lit(r"(?is)[\s\"'/]" + name + r"""(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*)|(?=[\s/>]))"""),
-        F.lit(1),
-    )
-    raw = F.get(found, 0)
-    unquoted = F.regexp_replace(raw, r"""(?s)^"(.*)"$|^'(.*)'$""", "$1$2")
-    return decode_entities(unquoted)
+    def pick(t: Column) -> Column:
+        # Attributes are read in order, so a name inside another one's value is not taken for one.
+        part = lambda group: F.regexp_extract_all(t, _lit(ATTRIBUTE), F.lit(group))
+        at = F.array_position(F.transform(part(1), F.lower), name.lower())
+        return F.when(at > 0, F.get(part(2), (at - 1).cast("int")))
+
+    raw = let(F.regexp_replace(tag, r"^</?[A-Za-z][^\s/>]*", ""), pick)
+    return decode_entities(F.regexp_replace(raw, r"""(?s)\A"(.*)"\z|\A'(.*)'\z""", "$1$2"))
 
 
 def start_tags(html: Column, tag: str) -> Column:

@@ -11,7 +11,7 @@ _WS = r"[\s\x{1c}-\x{1f}]"
 _STRIP = r"(?U)^" + _WS + r"+|" + _WS + r"+\z"
 
 # An unsigned ASCII decimal: digits, optionally a point and more digits.
-ASCII_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+ASCII_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
 def ustrip(c: Column) -> Column:
@@ -57,11 +57,6 @@ def iso_stamp(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
 
 
-def run_stamp(ts: Column) -> Column:
-    """``yyyyMMdd_HHmmss`` suffix used to name the files of one run."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
-
-
 def clean_lines(c: Column) -> Column:
     """Split text into lines, strip each, drop blank ones and join the rest with newlines."""
     lines = F.transform(F.split(c, r"\r\n|\r|\n"), ustrip)

@@ -31,10 +31,11 @@ def _remove_dot_segments(url: Column) -> Column:
         rest = F.substring(u, F.length(origin) + 1, 1 << 30)
         path = F.regexp_extract(rest, r"^([^?#]*)", 1)
         tail = F.regexp_extract(rest, r"^[^?#]*(.*)$", 1)
-        p = F.regexp_replace(F.regexp_replace(path, r"/\.$", "/"), r"/\.(?=/)", "")
-        for _ in range(6):
-            p = F.regexp_replace(p, r"/(?!\.\.(?:/|$))[^/]+/\.\.(/|$)", "/")
-        p = F.regexp_replace(p, r"^(/\.\.)+(/|$)", "/")
+        segments = F.split(F.substring(path, 2, 1 << 30), "/")
+        walked = F.aggregate(segments, F.array().cast("array<string>"), lambda up, s: F.when(
+            s == "..", F.slice(up, F.lit(1), F.greatest(F.size(up) - 1, F.lit(0)))).when(s == ".", up).otherwise(F.concat(up, F.array(s))))
+        ends_in_folder = F.when(path.rlike(r"/\.\.?\z"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+        p = F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(F.concat(walked, ends_in_folder), "/"))).otherwise(path)
         return F.concat(origin, p, tail)
     return let(url, on_parts)
 

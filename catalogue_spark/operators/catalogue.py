@@ -17,7 +17,7 @@ from catalogue_spark.functions.text import ascii_decimal, name_key, percent, ust
 MIN_SCORE = 0
 MAX_SCORE = 220
 # An ASCII number, optionally signed: what the long form accepts as a score.
-ASCII_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+ASCII_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def distinct_rows(catalogue: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def scores_long(catalogue: DataFrame) -> DataFrame:
     rows = distinct_rows(catalogue).select("ramz_id", F.explode("historical_scores").alias("year_text", "score_text"))
     return rows.select(
         "ramz_id", "year_text",
-        F.when(F.col("year_text").rlike(r"^[0-9]{4}$"), F.col("year_text").cast("int")).alias("year"),
+        F.when(F.col("year_text").rlike(r"\A[0-9]{4}\z"), F.col("year_text").cast("int")).alias("year"),
         F.when(F.col("score_text").rlike(ASCII_NUMBER), F.col("score_text").try_cast("double")).alias("score"),
     )
 
@@ -48,7 +48,7 @@ def load_scores(catalogue: DataFrame, lo: float = MIN_SCORE, hi: float = MAX_SCO
     rows = distinct_rows(catalogue).select("ramz_id", "ramz_code", "bac_type_id",
                                            F.explode("historical_scores").alias("year_text", "score_text"))
     score = ascii_decimal(F.col("score_text"), "decimal(9,4)")
-    out = rows.filter(F.col("year_text").rlike(r"^[0-9]{4}$")).select(
+    out = rows.filter(F.col("year_text").rlike(r"\A[0-9]{4}\z")).select(
         "ramz_id", "ramz_code", "bac_type_id", F.col("year_text").cast("int").alias("year"), "score_text",
         score.alias("score"))
     return out.withColumn("valid", F.coalesce(F.col("score").between(lo, hi), F.lit(False)))
@@ -359,7 +359,7 @@ DRIFT_FIELDS = [("university", "university_name"), ("specialization", "table_spe
 def catalogue_drift(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Crawled records against the published catalogue, matched on the page id.
 
-    One row per record whose page id is in the catalogue: the sorted names of the record
+    One row per record that differs from its catalogue row: the sorted names of the record
     fields that differ from the catalogue's (university, specialization, institution, and
     the latest score against the catalogue's 2024 score), compared after stripping ends.
     """
@@ -371,7 +371,8 @@ def catalogue_drift(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     both = rec.join(cat, "ramz_id")
     diffs = F.array_compact(F.array(*[
         F.when(~ustrip(F.col(r)).eqNullSafe(ustrip(F.col(c))), F.lit(r)) for r, c in DRIFT_FIELDS]))
-    return both.select("bac_value", "ramz_url", "ramz_id", F.array_sort(diffs).alias("changed"))
+    return both.select("bac_value", "ramz_url", "ramz_id", F.array_sort(diffs).alias("changed")).filter(F.size("changed") > 0)
+
 
 SCORE_HISTORY_GAPS_SQL = f"""
 WITH v AS (SELECT * FROM {_VALID} WHERE valid),

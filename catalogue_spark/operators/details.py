@@ -18,6 +18,7 @@ from catalogue_spark.functions.html import (
     ATTRS,
     class_has_token,
     element_text,
+    flatten_inner_tables,
     markup_only,
     script_bodies,
 )
@@ -43,7 +44,7 @@ def table_rows(html: Column) -> Column:
     two ``<td>`` are kept (``<th>`` cells are not ``<td>``). ``raw`` is the value cell's
     markup, used to split the institution cell into lines.
     """
-    pieces = F.split(F.concat(F.lit(" "), markup_only(html)), r"(?i)(?=<table\b)")
+    pieces = F.split(F.concat(F.lit(" "), flatten_inner_tables(markup_only(html))), r"(?i)(?=<table\b)")
     tables = F.filter(
         F.slice(pieces, 2, 1 << 30),
         lambda p: class_has_token(F.regexp_extract(p, r"^(?i)(<table\b" + ATTRS + ">)", 1), "table"),

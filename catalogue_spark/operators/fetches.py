@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogue_spark.sources.tables import has_body, spread
+from catalogue_spark.sources.tables import has_body
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
@@ -41,7 +41,7 @@ def bodies(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
     """``(fetch_id, html)`` for the given ids; the id list is small and is broadcast by AQE
     when it fits, so the fetch log's bodies are filtered before any exchange."""
     ids = fetch_ids.select("fetch_id").distinct()
-    return spread(fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi"), basis=fetch)
+    return fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi")
 
 
 def attach_pages(links: DataFrame, fetch: DataFrame, with_html: bool = True) -> DataFrame:
@@ -115,11 +115,16 @@ def batch_progress(attached: DataFrame, size: int = 100) -> DataFrame:
     numbered = dense_index(attached.select(*order, F.coalesce(ok, F.lit(False)).alias("ok")), order, buckets)
     per_batch = numbered.groupBy((F.col("n") / F.lit(size)).cast("long").alias("batch")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("ok"))
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_batch.select(
+    # Totals within blocks of batches, plus what the blocks before hold.
+    per_batch = per_batch.withColumn("block", F.floor(F.col("batch") / 1000))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_batch.groupBy("block").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok")).select(
+        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0"), F.coalesce(F.sum("ok").over(earlier), F.lit(0)).alias("ok0"))
+    upto = Window.partitionBy("block").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_batch.join(before, "block").select(
         "batch",
-        F.sum("n").over(upto).alias("processed"),
-        F.sum("ok").over(upto).alias("succeeded"),
+        (F.sum("n").over(upto) + F.col("n0")).alias("processed"),
+        (F.sum("ok").over(upto) + F.col("ok0")).alias("succeeded"),
     )
     return running.select("batch", F.col("processed").cast("long"), F.col("succeeded").cast("long"),
                           (F.col("processed") - F.col("succeeded")).cast("long").alias("failed"))

@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogue_spark.functions.html import INNER_TABLE
 from catalogue_spark.sources.tables import good_pages
 
 # The parser runs in Python workers; ship this module's code with the task so executors
@@ -32,7 +33,7 @@ ELEMENT_SCHEMA = ("fetch_id long, kind string, pos int, depth int, name string,
 
 # Pages the flat path cannot read: a table inside a cell, a page without its closing
 # </html> (truncated), or numeric character references.
-NESTED_OR_MALFORMED = (r"(?is)<td\b[^>]*>(?:(?!</td\s*>).){0,20000}?<table\b|&#[0-9xX]")
+NESTED_OR_MALFORMED = INNER_TABLE + "|&#[0-9xX]"
 
 
 def needs_parser(html: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from catalogue_spark import site
 from catalogue_spark.functions.html import (
+    ATTRS,
     attribute,
     element_text,
     elements,
@@ -74,7 +75,7 @@ def form_controls(pages: DataFrame) -> DataFrame:
     gives one row with null control fields."""
     forms = pages.select("fetch_id", F.explode(page_forms(F.col("html"))).alias("f"))
     controls = F.regexp_extract_all(
-        F.col("f.inner"), F.lit(r"(?is)<(?:input|select|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"), F.lit(0))
+        F.col("f.inner"), F.lit(r"(?is)<(?:input|select|button)\b" + ATTRS + ">"), F.lit(0))
     rows = forms.select("fetch_id", "f.form_pos", "f.action", "f.method",
                         F.posexplode_outer(controls).alias("i", "c"))
     tag = F.lower(F.regexp_extract(F.col("c"), r"^<([A-Za-z]+)", 1))

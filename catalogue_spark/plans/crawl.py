@@ -16,9 +16,8 @@ from catalogue_spark.operators import discovery, fetches, links as link_ops
 from catalogue_spark.operators.details import page_of, record_columns
 from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources import snapshots as snap
-from catalogue_spark.sources.tables import fetch_log, spread
+from catalogue_spark.sources.tables import fetch_log
 
-RECORD_ORDER = site.RECORD_COLUMNS
 
 
 # --- links ---------------------------------------------------------------------------
@@ -56,7 +55,7 @@ def first_productive_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeds(spark: SparkSession, fetch: DataFrame, fixed: list[str] | None = None) -> DataFrame:
-    """Seed codes: a fixed list when given (e.g. ``site.SEED_CODES``), else the codes the
+    """Seed codes: a fixed list when given , else the codes the
     crawl probed as bare ids."""
     return discovery.seed_frame(spark, fixed) if fixed else discovery.probed_seed_codes(fetch)
 
@@ -189,7 +188,7 @@ def build_records(attached: DataFrame, fetch: DataFrame, run_ts: str | None = si
     good = attached.filter((F.col("status") == 200) & F.col("has_html")).drop("status", "error", "has_html")
     bodies = fetch.filter((F.col("method") == "GET") & (F.col("status") == 200)
                           & F.col("html").isNotNull() & (F.col("html") != "")).select("fetch_id", "html")
-    joined = spread(bodies.join(good, "fetch_id"), basis=bodies)
+    joined = bodies.join(good, "fetch_id")
     parsed = joined.select(*good.columns, page_of("html").alias("page"))
     stamp = F.lit(run_ts) if run_ts is not None else iso_stamp(F.col("fetched_at"))
     extra = [F.col("fetched_at"), F.col("fetch_id")] if keep_fetch else []
@@ -273,9 +272,8 @@ def resume_pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
                         ).distinct()
     fetch = fetches.compact(fetch_log(spark, data_dir))
     good = (fetch.filter((F.col("method") == "GET") & (F.col("status") == 200) & F.col("has_html"))
-            .select(F.col("url").alias("g_url"), "fetched_at"))
-    cond = (links.url == good.g_url) & (good.fetched_at >= links.modified_at)
-    pending = links.join(good, cond, "left_anti")
+            .groupBy("url").agg(F.max("fetched_at").alias("last_good")))
+    pending = links.join(good, "url", "left").filter(F.col("last_good").isNull() | (F.col("last_good") < F.col("modified_at")))
     return pending.select("folder", "bac_value", "ramz_code", "ramz_id", "url")
 
 

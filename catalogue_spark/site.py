@@ -28,13 +28,6 @@ PROBE_BACS = [
     ("9", "Other3", "9"),
 ]
 
-# Programme codes known to exist, probed under every bac.
-SEED_CODES = [
-    "10101", "10102", "10103", "10104", "10105", "10106", "10107", "10108",
-    "10118", "10119", "10120", "10121", "10122", "10123", "10124", "10138",
-    "10139", "10160", "10162", "10167", "10190", "10191", "10192", "10193",
-    "10194", "10195", "10200", "10201", "10202", "10203",
-]
 
 # Label rules of the detail table, in match order: field, text the label contains.
 LABEL_RULES = [

@@ -30,8 +30,7 @@ def folder(path: Column) -> Column:
 
 def parse_links(content: Column) -> Column:
     """The file's links, or null unless the text is one JSON array of objects."""
-    text = F.trim(content)
-    is_array = text.startswith("[") & text.endswith("]") & F.json_array_length(content).isNotNull()
+    is_array = content.rlike(r"\A[ \t\r\n]*\[") & content.rlike(r"\][ \t\r\n]*\z") & F.json_array_length(content).isNotNull()
     objects = F.from_json(content, "array<map<string, string>>")
     all_objects = F.forall(F.coalesce(objects, F.array()), lambda o: o.isNotNull())
     parsed = F.from_json(content, _LINKS)

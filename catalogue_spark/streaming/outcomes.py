@@ -15,28 +15,19 @@ def url_kind(url: Column) -> Column:
             .when(url.contains("filiere.php?id="), "detail").otherwise("other"))
 
 
-def _counts(rows: DataFrame) -> DataFrame:
-    ok = F.coalesce(F.col("status") == 200, F.lit(False))
-    return rows.groupBy(url_kind(F.col("url")).alias("kind"), F.to_date("fetched_at").alias("day")).agg(
-        F.count_if(ok).alias("successes"), F.count_if(~ok).alias("failures"))
-
-
-def stream_outcome_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          late_delay: str = "30 days") -> DataFrame:
+def stream_outcome_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Final per-(kind, day) counts after processing the fetch log as a stream.
 
-    Copies of a fetch_id are dropped with state kept for ``late_delay`` of event time, so
-    rows arriving late within that delay still count once. Each micro-batch's partial
-    counts are written by batch id; the result sums them, so it survives restarts.
+    Each micro-batch writes one small row per fetch under its batch id, so a replay after a
+    restart overwrites it. Copies of a fetch are dropped when the result is read, however late
+    they came.
     """
     work = work_dir or run_folder(spark, "stream_outcome_counts")
-    # Watermarks need a zoned timestamp; the zone-free fetched_at still gives the day.
-    rows = (fetch_stream(spark, data_dir)
-            .select("fetch_id", "url", "status", "fetched_at", F.col("fetched_at").cast("timestamp").alias("event_time"))
-            .withWatermark("event_time", late_delay).dropDuplicatesWithinWatermark(["fetch_id"]))
-    out = f"{work}/counts"
-    sink = rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(_counts(df), out, batch_id))
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    rows = fetch_stream(spark, data_dir).select(
+        "fetch_id", url_kind(F.col("url")).alias("kind"), F.to_date("fetched_at").alias("day"), ok.alias("ok"))
+    out = f"{work}/outcomes"
+    sink = rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(df.distinct(), out, batch_id))
     run_available(sink, f"{work}/checkpoint")
-    parts = spark.read.schema("kind string, day date, successes bigint, failures bigint").parquet(out)
-    return parts.groupBy("kind", "day").agg(F.sum("successes").cast("long").alias("successes"),
-                                            F.sum("failures").cast("long").alias("failures"))
+    fetches = spark.read.schema("fetch_id bigint, kind string, day date, ok boolean").parquet(out).dropDuplicates(["fetch_id"])
+    return fetches.groupBy("kind", "day").agg(F.count_if("ok").alias("successes"), F.count_if(~F.col("ok")).alias("failures"))

@@ -45,6 +45,7 @@ def test_catalogue_drift_matches_python(spark, sf001):
         score = ((c["historical_scores"] or {}).get("2024") or None)
         if score is None or r.last_oriented_score_2024.strip() != score.strip():
             changed.append("last_oriented_score_2024")
-        want[(r.bac_value, r.ramz_url)] = sorted(changed)
+        if changed:
+            want[(r.bac_value, r.ramz_url)] = sorted(changed)
     got = {(r.bac_value, r.ramz_url): list(r.changed) for r in catalogue.catalogue_drift(spark, sf001).collect()}
     assert got == want
