@@ -100,10 +100,10 @@ def remove_repeated_lines(docs: DataFrame, filter_bits: int = 24) -> DataFrame:
     fate = repeated.join(near.withColumn("near", F.lit(True)), "hash", "full")
     gone = (lines.join(fate, "hash").filter(F.coalesce("near", F.lit(False)) | (F.col("place") > F.col("first")))
             .groupBy(F.col("place.doc_id").alias("gone_id"), F.col("place.version").alias("gone_version")).agg(F.collect_set("place.at").alias("gone_lines")))
-    kept = let(F.split("text", "\n"), lambda all_lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("gone_lines")), lambda i: F.get(all_lines, i)), "\n"))
-    joined = docs.join(gone, (docs["doc_id"] == F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("gone_version")), "left")
-    text = F.when(F.col("gone_lines").isNull(), docs["text"]).otherwise(kept).alias("text")
+    kept = let(F.split(docs["text"], "\n"), lambda all_lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone["gone_lines"]), lambda i: F.get(all_lines, i)), "\n"))
+    joined = docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_version"]), "left")
+    text = F.when(gone["gone_lines"].isNull(), docs["text"]).otherwise(kept).alias("text")
     return joined.select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 
