@@ -79,13 +79,13 @@ def query_param(url: Column, name: str) -> Column:
     A value that is not valid percent-encoding is returned as written.
     """
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
-    pairs = F.split(query, "[&;]")
+    pairs = F.split(query, "&")
     prefix = name + "="
     values = F.transform(
         F.filter(pairs, lambda p: p.startswith(prefix)), lambda p: F.substring(p, len(prefix) + 1, 1 << 30)
     )
     first = F.get(F.filter(values, lambda v: v != ""), 0)
-    return let(first, lambda v: F.coalesce(F.try_url_decode(v), v))
+    return let(first, lambda v: F.make_valid_utf8(F.coalesce(F.try_url_decode(v), v)))
 
 
 def ramz_code_of(ramz_id: Column) -> Column:
