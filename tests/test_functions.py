@@ -85,7 +85,7 @@ def test_resolve_matches_urljoin(spark, href, base):
 def test_query_param_matches_parse_qs(spark, pairs):
     url = "https://guide.example/f.php?" + "&".join(f"{k}={v}" for k, v in pairs)
     got = spark.createDataFrame([(url,)], "u string").select(query_param(F.col("u"), "id")).first()[0]
-    values = parse_qs(urlsplit(url).query, errors="strict").get("id") if all(
+    values = parse_qs(urlsplit(url).query).get("id") if all(
         _valid_escapes(v) for _, v in pairs) else None
     if values is not None:
         assert got == values[0]
