@@ -27,7 +27,8 @@ LEAST_WORDS = 5
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``place`` (id, version of the text, line number), ``line``, its hash and word count."""
-    return (docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("all_lines"))  # hashed once a text, not once a line
+    return (texts.select("doc_id", "version", F.posexplode("all_lines").alias("at", "line"))
             .select(F.struct("doc_id", "version", "at").alias("place"), "line", F.xxhash64("line").alias("hash"),
                     (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n"))
             .filter(F.col("n") >= LEAST_WORDS))
@@ -42,21 +43,37 @@ def _halves(lines: DataFrame) -> DataFrame:
     return lines.withColumn("half", F.explode(F.when(low == high, both).otherwise(F.concat(both, F.array(half(high, True), half(high, False))))))
 
 
-def _with_partner(docs: DataFrame, filter_bits: int) -> DataFrame:
-    """Distinct lines that share a half with another line: ``hash, line, place, front, back``.
+def _slots(key: Column, bits: int) -> tuple[Column, Column]:
+    """Where ``key`` is in a filter of ``2 ** bits`` bits: number of the 64-bit word, bit in it."""
+    slot = F.pmod(key, F.lit(1 << bits))
+    return F.shiftright(slot, 6), slot.bitwiseAND(63).cast("int")
 
-    The shared halves are marked in a filter of ``2 ** filter_bits`` bits, small enough to
-    broadcast at any size of the corpus. Lines that pass it by chance only cost time.
+
+def _filter(keys: DataFrame, bits: int, **marks: Column) -> DataFrame:
+    """A filter over column ``key``: ``word`` and, for each mark, the bits of the keys it holds for.
+    It has at most ``2 ** (bits - 6)`` rows at any size of the corpus, so it can be broadcast."""
+    word, bit = _slots(F.col("key"), bits)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return keys.groupBy(word.alias("word")).agg(*[F.coalesce(F.bit_or(F.when(on, one)), F.lit(0)).alias(name) for name, on in marks.items()])
+
+
+def _shared_lines(docs: DataFrame, bits: int) -> DataFrame:
+    """Distinct lines that occur again or share a half with another line: ``hash``, the ``first``
+    and ``last`` place, ``front`` and ``back`` (which halves are shared) and, if any is, ``line``.
+
+    Lines that pass the filter by chance only cost time.
     """
-    slot = F.pmod("half.key", F.lit(1 << filter_bits))
-    shared = (_halves(_lines(docs)).groupBy("half.key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-              .filter("low <> high").select(F.pmod("key", F.lit(1 << filter_bits)).alias("slot")))
-    bits = shared.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))).alias("bits"))
-    found = (_halves(_lines(docs)).withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6)).join(F.broadcast(bits), "word")
-             .filter(F.getbit("bits", F.col("slot").bitwiseAND(63).cast("int")) == 1))
-    return found.groupBy("hash").agg(F.min_by("line", "place").alias("line"), F.min("place").alias("place"),
-                                     F.bool_or("half.front").alias("front"), F.bool_or(~F.col("half.front")).alias("back"))
+    halves = _halves(_lines(docs))
+    seen = (halves.groupBy("half.key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("times"))
+            .filter("times > 1"))
+    marks = _filter(seen, bits, again=F.lit(True), near=F.col("low") != F.col("high"))
+    word, bit = _slots(F.col("half.key"), bits)
+    near = F.getbit("near", bit) == 1
+    found = halves.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.getbit("again", bit) == 1).select(
+        "hash", "place", F.when(near, F.col("line")).alias("line"), (near & F.col("half.front")).alias("front"), (near & ~F.col("half.front")).alias("back"))
+    return (found.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("line").alias("line"),
+                                      F.bool_or("front").alias("front"), F.bool_or("back").alias("back"))
+            .filter("front or back or first <> last"))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -70,35 +87,41 @@ def within_one_edit(a: Column, b: Column) -> Column:
 
 
 def _near_lines(lines: DataFrame) -> DataFrame:
-    """``hash`` of the distinct ``lines`` that are one edit away from an earlier one."""
-    def variants(w: Column) -> Column:
-        size = F.size(w)
-        places = F.filter(F.sequence(F.lit(0), size - 1), lambda i: (F.col("front") & (i >= F.floor(size / 2))) | (F.col("back") & (i < F.ceil(size / 2))))
-        rest = lambda i: F.xxhash64(F.concat(F.slice(w, F.lit(1), i), F.slice(w, i + 2, size)))
-        entry = lambda role, at, key: F.struct(F.lit(role).alias("role"), F.xxhash64(at, key).alias("key"))
-        dropped = F.transform(places, lambda i: let(rest(i), lambda h: F.array(entry("replaced", i, h), entry("longer", F.lit(-1), h))))
-        return F.concat(F.flatten(dropped), F.array(entry("shorter", F.lit(-1), F.xxhash64(w))))
-
-    keys = lines.select("hash", "place", F.explode(let(F.split("line", " "), variants)).alias("v")).select("hash", "place", "v.*")
-    first = lambda role: F.min(F.when(F.col("role") == role, F.struct("place", "hash")))
-    met = (keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), first("replaced").alias("replaced"),
-                                   first("longer").alias("longer"), first("shorter").alias("shorter"))
+    """``hash`` of the distinct ``lines`` that are one edit away from an earlier one.
+
+    ``rank`` numbers the lines by place, so that one integer stands for a line in every shuffle.
+    """
+    ranked = cut_lineage(lines.filter("front or back").orderBy("first", "hash").select(
+        F.monotonically_increasing_id().alias("rank"), "hash", "line", "front", "back", F.size(F.split("line", " ")).alias("n")))
+    part = lambda count: F.call_function("substring_index", "line", F.lit(" "), count)
+    before, after = part(F.col("i")), part(F.col("i") + 1 - F.col("n"))
+    rest = F.when(F.col("i") == 0, after).when(F.col("i") == F.col("n") - 1, before).otherwise(F.concat(before, F.lit(" "), after))
+    dropped = (ranked.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+               .filter((F.col("front") & (F.col("i") >= F.floor(F.col("n") / 2))) | (F.col("back") & (F.col("i") < F.ceil(F.col("n") / 2))))
+               .select("rank", "i", F.xxhash64(rest).alias("rest")))
+    entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
+    keys = (dropped.select("rank", F.inline(F.array(entry("replaced", F.xxhash64("i", "rest")), entry("longer", F.col("rest")))))
+            .unionByName(ranked.select("rank", F.lit("shorter").alias("role"), F.xxhash64("line").alias("key"))))
+    first = lambda role: F.min(F.when(F.col("role") == role, F.col("rank"))).alias(role)
+    met = (keys.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), first("replaced"), first("longer"), first("shorter"))
            .filter("low <> high").drop("low", "high"))
     other = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = (keys.join(met, "key").select("hash", "place", other.alias("earlier"))
-             .filter(F.col("earlier.place") < F.col("place")).select("hash", F.col("earlier.hash").alias("other")).distinct())
-    words = lambda name, text: lines.select(F.col("hash").alias(name), F.split("line", " ").alias(text))
-    return (pairs.join(words("hash", "a"), "hash").join(words("other", "b"), "other")
+    pairs = keys.join(met, "key").select("rank", other.alias("earlier")).filter("earlier < rank").distinct()
+    words = F.split("line", " ")
+    return (pairs.join(ranked.select("rank", "hash", words.alias("a")), "rank").join(ranked.select(F.col("rank").alias("earlier"), words.alias("b")), "earlier")
             .filter(within_one_edit(F.col("a"), F.col("b"))).select("hash").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, filter_bits: int = 24) -> DataFrame:
     """``docs``, all columns, with repeated and nearly repeated lines taken out of ``text``."""
-    near = _near_lines(cut_lineage(_with_partner(docs, filter_bits)))
-    lines = _lines(docs).select("place", "hash")
-    repeated = lines.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first <> last").select("hash", "first")
-    fate = repeated.join(near.withColumn("near", F.lit(True)), "hash", "full")
-    gone = (lines.join(fate, "hash").filter(F.coalesce("near", F.lit(False)) | (F.col("place") > F.col("first")))
+    shared = cut_lineage(_shared_lines(docs, filter_bits))
+    near = _near_lines(shared).withColumn("near", F.lit(True))
+    fate = cut_lineage(shared.select("hash", "first", "last").join(near, "hash", "left").filter("near or first <> last")
+                       .select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    word, bit = _slots(F.col("hash"), filter_bits)
+    marks = _filter(fate.select(F.col("hash").alias("key")), filter_bits, marked=F.lit(True))
+    lines = _lines(docs).select("place", "hash", word.alias("word")).join(F.broadcast(marks), "word").filter(F.getbit("marked", bit) == 1)
+    gone = (lines.join(fate, "hash").filter(F.col("near") | (F.col("place") > F.col("first")))
             .groupBy(F.col("place.doc_id").alias("gone_id"), F.col("place.version").alias("gone_version")).agg(F.collect_set("place.at").alias("gone_lines")))
     kept = let(F.split(docs["text"], "\n"), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone["gone_lines"]), lambda i: F.get(all_lines, i)), "\n"))
