@@ -218,7 +218,7 @@ def catalogue_enrichment(catalogue: DataFrame, directory: DataFrame, codes: Data
     * ``institution_directory``: directory rows matching the record's university and
       institution on spelling-insensitive keys;
     * ``programme_names``: programme names whose code is the last three digits of the code;
-    * ``university``: the university's programme count and institutions in the catalogue.
+    * ``university``: the numbers of programmes and institutions of its university in the catalogue.
     """
     rows = distinct_rows(catalogue).select(
         "*", name_key(F.col("university_name")).alias("_uk"), name_key(F.col("table_institution")).alias("_ik"),
@@ -231,7 +231,7 @@ def catalogue_enrichment(catalogue: DataFrame, directory: DataFrame, codes: Data
                         ["_code"], "programme_names")
     uni = rows.groupBy("_uk").agg(
         F.struct(F.count(F.lit(1)).alias("programmes"),
-                 F.array_sort(F.collect_set("table_institution")).alias("institutions")).alias("university"))
+                 F.count_distinct("table_institution").alias("institutions")).alias("university"))
     out = rows.join(inst, ["_uk", "_ik"], "left").join(names, "_code", "left").join(uni, "_uk", "left")
     return out.drop("_uk", "_ik", "_code")
 

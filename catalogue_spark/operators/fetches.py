@@ -8,7 +8,7 @@ Bodies are then fetched back by ``fetch_id`` for the winners only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogue_spark.sources.tables import has_body
@@ -16,24 +16,28 @@ from catalogue_spark.sources.tables import has_body
 LATEST_ORDER = ("fetched_at", "fetch_id")
 
 
-def compact(fetch: DataFrame) -> DataFrame:
-    """Fetch rows without the body: fetch_id, url, method, status, error, fetched_at, has_html."""
-    return fetch.select("fetch_id", "url", "method", "status", "error", "fetched_at",
-                        has_body(F.col("html")).alias("has_html"))
+def compact(fetch: DataFrame, page: Column | None = None) -> DataFrame:
+    """Fetch rows without the body: fetch_id, url, method, status, error, fetched_at, has_html.
+
+    ``page``, what is to be kept of a good body, is added as column ``page`` if given.
+    """
+    good = has_body(F.col("html"))
+    kept = [] if page is None else [F.when((F.col("status") == 200) & good, page).alias("page")]
+    return fetch.select("fetch_id", "url", "method", "status", "error", "fetched_at", good.alias("has_html"), *kept)
 
 
-def latest_per_url(fetch: DataFrame, method: str, good_only: bool = False) -> DataFrame:
+def latest_per_url(fetch: DataFrame, method: str, good_only: bool = False, page: Column | None = None) -> DataFrame:
     """Latest row (latest fetched_at, then larger fetch_id) per URL for one HTTP method.
 
     With ``good_only`` only status-200 rows with a body are considered, so a later failure
     never replaces an earlier good page. Copies of a fetch_id are identical, so they cannot
-    change the winner.
+    change the winner. ``page`` is evaluated where the body is read, see :func:`compact`.
     """
-    rows = compact(fetch).filter(F.col("method") == method)
+    rows = compact(fetch, page).filter(F.col("method") == method)
     if good_only:
         rows = rows.filter((F.col("status") == 200) & F.col("has_html"))
     best = rows.groupBy("url").agg(
-        F.max_by(F.struct("fetch_id", "status", "error", "fetched_at", "has_html"), F.struct(*LATEST_ORDER)).alias("r"))
+        F.max_by(F.struct(*[c for c in rows.columns if c not in ("url", "method")]), F.struct(*LATEST_ORDER)).alias("r"))
     return best.select("url", "r.*")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogue_spark.operators import catalogue as cat
 from catalogue_spark.operators import probes
+from catalogue_spark.session import run_folder
 from catalogue_spark.sources.tables import fetch_log, table
 
 
@@ -14,8 +15,9 @@ def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "catalogue")
 
 
-def load_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.load_scores(_catalogue(spark, data_dir))
+def load_catalogue(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The score history by programme and year; :func:`load_catalogue_job` sets invalid rows aside."""
+    return load_catalogue_job(spark, data_dir, quarantine_dir or run_folder(spark, "quarantine"))
 
 
 def load_catalogue_job(spark: SparkSession, data_dir: str, quarantine_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from catalogue_spark import site
 from catalogue_spark.functions.text import iso_stamp
 from catalogue_spark.operators import discovery, fetches, links as link_ops
 from catalogue_spark.operators.details import page_of, record_columns
-from catalogue_spark.session import cut_lineage
+from catalogue_spark.operators.profile import completeness_truthy
+from catalogue_spark.session import cut_lineage, run_folder
 from catalogue_spark.sources import snapshots as snap
+from catalogue_spark.sources import writers
 from catalogue_spark.sources.tables import fetch_log
 
 
-
 # --- links ---------------------------------------------------------------------------
 
 
@@ -102,21 +103,19 @@ def collected_links(spark: SparkSession, data_dir: str, min_rows: int = 100) ->
     return name, cut_lineage(discovery.first_per_bac_code(named))
 
 
-def collect_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every programme link per bac: bac_value, bac_text, ramz_code, ramz_id, url."""
-    return collected_links(spark, data_dir)[1].select(*discovery.LINK_OUT)
+def collect_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
+    """Every programme link per bac (bac_value, bac_text, ramz_code, ramz_id, url), after
+    :func:`collect_links_job` has saved the list and its report."""
+    return collect_links_job(spark, data_dir, out_dir or run_folder(spark, "links"), run_ts)["links"]
 
 
 def collect_links_job(spark: SparkSession, data_dir: str, out_dir: str, run_ts: str = site.DEFAULT_RUN_TS) -> dict:
-    """Collect links, save them as UTF-8 JSON under a run-stamped name and report.
-
-    Returns ``{"source", "path", "per_bac": {bac_value: count}}``.
-    """
-    from catalogue_spark.sources.writers import write_links
+    """Collect links and save them as UTF-8 JSON under a run-stamped name, with a report of the
+    source used and the links per bac. Returns paths, report and links."""
     name, links = collected_links(spark, data_dir)
-    path = write_links(links.select(*site.LINK_FIELDS), out_dir, run_ts)
-    per_bac = {r["bac_value"]: r["links"] for r in discovery.links_per_bac(links).collect()}
-    return {"source": name, "path": path, "per_bac": per_bac}
+    path = writers.write_links(links.select(*site.LINK_FIELDS), out_dir, run_ts)
+    report = {"source": name, "per_bac": {r["bac_value"]: r["links"] for r in discovery.links_per_bac(links).collect()}}
+    return report | {"path": path, "links": links.select(*discovery.LINK_OUT), "report": writers.write_report(spark, report, out_dir, run_ts)}
 
 
 def first_link_per_bac(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,36 +174,32 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("bac_value", "ramz_code", "url", "status", "html", "error", "fetched_at")
 
 
-def build_records(attached: DataFrame, fetch: DataFrame, run_ts: str | None = site.DEFAULT_RUN_TS,
-                  keep_fetch: bool = False) -> DataFrame:
-    """Records for attached links whose response is a 200 with a body.
+def build_records(links: DataFrame, fetch: DataFrame, run_ts: str | None = site.DEFAULT_RUN_TS,
+                  good_only: bool = False) -> DataFrame:
+    """Records of the links whose latest GET response is a 200 with a body.
 
-    The good links (bounded by the site's link count, so AQE broadcasts them) are joined
-    straight to the good GET bodies, which are parsed where they are read; copies of a
-    fetch are removed afterwards on the compact records, by link. With ``run_ts`` None the
-    extraction time is the response's own fetch time. With ``keep_fetch`` the response's
-    ``fetched_at`` and ``fetch_id`` are kept, for merging.
+    Pages are parsed where they are read, so only parsed fields are shuffled: first to find
+    the latest response of each URL, then to join the links. With ``good_only`` the latest good
+    response counts, whatever came after it. With ``run_ts`` None the extraction time is the
+    response's own fetch time, and its ``fetched_at`` and ``fetch_id`` are kept for merging.
     """
-    good = attached.filter((F.col("status") == 200) & F.col("has_html")).drop("status", "error", "has_html")
-    bodies = fetch.filter((F.col("method") == "GET") & (F.col("status") == 200)
-                          & F.col("html").isNotNull() & (F.col("html") != "")).select("fetch_id", "html")
-    joined = bodies.join(good, "fetch_id")
-    parsed = joined.select(*good.columns, page_of("html").alias("page"))
+    latest = fetches.latest_per_url(fetch, "GET", good_only, page_of("html")).filter((F.col("status") == 200) & F.col("has_html"))
     stamp = F.lit(run_ts) if run_ts is not None else iso_stamp(F.col("fetched_at"))
-    extra = [F.col("fetched_at"), F.col("fetch_id")] if keep_fetch else []
-    out = parsed.select(*record_columns(F.col("page"), bac_value=F.col("bac_value"), ramz_code=F.col("ramz_code"),
-                                        ramz_url=F.col("url"), bac_type=F.col("bac_text"), extraction_timestamp=stamp),
-                        F.col("ramz_id").alias("_ramz_id"), *extra)
-    return out.dropDuplicates(["bac_value", "ramz_code", "_ramz_id", "ramz_url"]).drop("_ramz_id")
+    extra = ["fetched_at", "fetch_id"] if run_ts is None else []
+    return links.join(latest, "url").select(
+        *record_columns(F.col("page"), bac_value=F.col("bac_value"), ramz_code=F.col("ramz_code"),
+                        ramz_url=F.col("url"), bac_type=F.col("bac_text"), extraction_timestamp=stamp), *extra)
 
 
 def records(spark: SparkSession, data_dir: str, run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
     """One 20-field programme record per link whose latest GET is a 200 with a body."""
-    return build_records(attached_links(spark, data_dir), fetch_log(spark, data_dir), run_ts)
+    return build_records(snapshot_link_set(spark, data_dir), fetch_log(spark, data_dir), run_ts)
 
 
-def fetch_and_parse_details(spark: SparkSession, data_dir: str, run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
-    return records(spark, data_dir, run_ts)
+def fetch_and_parse_details(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
+    """The records, after :func:`fetch_and_parse_job` has written archive, rejects and report."""
+    return fetch_and_parse_job(spark, data_dir, out_dir or run_folder(spark, "details"), run_ts)["records"]
 
 
 def rejects(attached: DataFrame) -> DataFrame:
@@ -218,21 +213,18 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_and_parse_job(spark: SparkSession, data_dir: str, out_dir: str, run_ts: str = site.DEFAULT_RUN_TS) -> dict:
-    """Fetch-and-parse with its side outputs: the raw archive of fetched pages, the rejects
-    file, the stage counts and the completeness of the records. Returns a report."""
-    from catalogue_spark.operators.profile import completeness_truthy
-    from catalogue_spark.sources.writers import write_raw_archive, write_rejects
-    fetch = fetch_log(spark, data_dir)
-    links = snapshot_link_set(spark, data_dir)
-    attached = fetches.attach_pages(links, fetch, with_html=True)
-    archive_path = write_raw_archive(attached.filter(F.col("status") == 200), out_dir, run_ts)
-    compact = attached.drop("html")
-    rejects_path = write_rejects(rejects(compact), out_dir, run_ts)
-    counts = {r["stage"]: (r["successes"], r["failures"]) for r in fetches.outcome_counts(compact).collect()}
-    recs = build_records(compact, fetch, run_ts)
-    completeness = [r.asDict() for r in completeness_truthy(recs).collect()]
-    return {"archive": archive_path, "rejects": rejects_path, "counts": counts, "completeness": completeness,
-            "records": recs}
+    """Fetch-and-parse with its side outputs in ``out_dir``: the raw archive of fetched pages, the
+    rejects file, and a report of stage counts and completeness. Returns paths, report and records."""
+    fetch, links = fetch_log(spark, data_dir), cut_lineage(snapshot_link_set(spark, data_dir))
+    pages = fetches.attach_pages(links, fetch, with_html=True)
+    archive_path = writers.write_raw_archive(pages.filter(F.col("status") == 200), out_dir, run_ts)
+    attached = cut_lineage(fetches.attach_pages(links, fetch, with_html=False))
+    rejects_path = writers.write_rejects(rejects(attached), out_dir, run_ts)
+    recs = cut_lineage(build_records(links, fetch, run_ts))
+    report = {"counts": {r["stage"]: (r["successes"], r["failures"]) for r in fetches.outcome_counts(attached).collect()},
+              "completeness": [r.asDict() for r in completeness_truthy(recs).collect()]}
+    return report | {"archive": archive_path, "rejects": rejects_path, "records": recs,
+                     "report": writers.write_report(spark, report, out_dir, run_ts)}
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,12 +269,6 @@ def resume_pending_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.select("folder", "bac_value", "ramz_code", "ramz_id", "url")
 
 
-def merge_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link, the record of its URL's latest good GET; a later failure never replaces it."""
-    fetch = fetch_log(spark, data_dir)
-    links = snapshot_link_set(spark, data_dir)
-    latest_good = fetches.latest_per_url(fetch, "GET", good_only=True)
-    attached = links.join(latest_good, "url")
-    return build_records(attached, fetch, run_ts=None)
-
-
+def latest_good_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link, the record of its URL's latest good GET, with that fetch's time and id."""
+    return build_records(snapshot_link_set(spark, data_dir), fetch_log(spark, data_dir), run_ts=None, good_only=True)

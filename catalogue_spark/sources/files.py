@@ -11,6 +11,7 @@ Every reader declares its schema, so codes stay strings and nothing is inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +32,36 @@ def read_pages(spark: SparkSession, folder: str, glob: str = "*.html") -> DataFr
     return text.select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("html"))
 
 
+LINK_FILE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+
+
+def _link_files(spark: SparkSession, path: str) -> DataFrame:
+    """Link files matching ``path`` as ``link_snapshots`` rows: path, modified_at, content (UTF-8).
+
+    A list saved by :func:`~catalogue_spark.sources.writers.write_links` is a folder of parts with
+    one object a line. Each part becomes a row with an array, under the path of the list. No match
+    gives no rows.
+    """
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LINK_FILE_SCHEMA)
+    part, text = r"/part-[^/]*$", F.decode("content", "UTF-8")
+    lines = F.concat(F.lit("["), F.regexp_replace(F.trim(text, F.lit("\n")), "\n", ","), F.lit("]"))
+    return files.select(F.regexp_replace("path", part, "").alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+                        F.when(F.col("path").rlike(part), lines).otherwise(text).alias("content"))
+
+
 def read_link_files(spark: SparkSession, folder: str, glob: str = "*ramz*.json") -> DataFrame:
-    """Files of a folder as ``link_snapshots`` rows: path, modified_at, content (UTF-8)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-                        F.decode("content", "UTF-8").alias("content"))
+    """Link files and saved link lists of a folder as ``link_snapshots`` rows."""
+    return _link_files(spark, f"{folder.rstrip('/')}/{glob}")
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:
-    """Links of one JSON array file; an empty or unreadable file gives no rows."""
-    files = read_link_files(spark, path, "*")
-    rows = files.select(F.explode(parse_links(F.col("content"))).alias("l"))
+    """Links of one JSON array file or saved link list; an empty or unreadable file gives no rows."""
+    rows = _link_files(spark, path).select(F.explode(parse_links(F.col("content"))).alias("l"))
     return rows.select(*[F.col("l")[f].alias(f) for f in site.LINK_FIELDS])
 
 

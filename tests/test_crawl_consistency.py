@@ -44,14 +44,14 @@ def test_top_share_sums_to_about_100(spark, sf001):
 
 
 def test_records_do_not_depend_on_partitioning(spark, sf001):
-    from catalogue_spark.operators import details, fetches
+    from catalogue_spark.operators import details
     from catalogue_spark.sources.tables import fetch_log
 
     links = crawl.snapshot_link_set(spark, sf001)
     fetch = fetch_log(spark, sf001)
     shuffled = fetch.repartition(7, "url")
-    a = crawl.build_records(fetches.attach_pages(links, fetch, with_html=False), fetch)
-    b = crawl.build_records(fetches.attach_pages(links, shuffled, with_html=False), shuffled)
+    a = crawl.build_records(links, fetch)
+    b = crawl.build_records(links, shuffled)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     assert sorted(map(tuple, details.detail_fields(fetch).collect())) == sorted(
         map(tuple, details.detail_fields(shuffled).collect()))
