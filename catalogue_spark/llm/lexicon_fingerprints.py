@@ -8,9 +8,11 @@ terms: those still agree after a part of the text has changed. A fingerprint is
 signatures, and the likeness of two is the share of lexicons, used by either, whose signatures
 agree. Everything is DataFrame functions.
 
-Document frequencies are counted by hash bucket, so their table has a fixed size. Equal texts
-have equal fingerprints. A null or empty text has no terms and an empty fingerprint; two of
-those have likeness 1.
+Document frequencies are counted by hash bucket, so their table has a fixed size, and over
+distinct texts, so that copies do not make their own terms common. A text without any term in
+the band is described by all its terms, and so is, for that comparison, what it is compared
+with. Equal texts have equal fingerprints. A null or empty text has no terms and an empty
+fingerprint; two of those have likeness 1.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalogue_spark.functions.core import let
+from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources.tables import table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -37,19 +40,33 @@ def bucket(term: Column) -> Column:
     return F.shiftrightunsigned(term, 64 - BUCKET_BITS).cast("int")
 
 
-def common_terms(docs: DataFrame, least_idf: float = 3.0, greatest_idf: float = 30.0) -> Column:
-    """The buckets outside the band, as a constant bit array of fixed size."""
-    seen = (docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), bucket))).alias("bucket"))
-            .groupBy("bucket").agg(F.count("*").alias("df")))
-    idf = F.log(F.lit(max(docs.count(), 1)) / F.col("df"))
+def common_terms(docs: DataFrame, least_idf: float = 3.0, greatest_idf: float = 30.0, filter_bits: int = 24) -> Column:
+    """The buckets outside the band, as a constant bit array of fixed size.
+
+    Texts that occur more than once are marked in a filter of ``2 ** filter_bits`` bits. Only
+    their terms are told apart by text; a text marked by chance only costs time.
+    """
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63).cast("int"))
+    word = F.shiftright(F.pmod("copy", F.lit(1 << filter_bits)), 6)
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
+    marks = cut_lineage(texts.groupBy("copy").agg(F.count("*").alias("times")).groupBy(word.alias("word"))
+                        .agg(F.count("*").alias("n"), F.bit_or(F.when(F.col("times") > 1, bit(F.col("copy")))).alias("copied")))
+    n_texts = marks.agg(F.sum("n")).first()[0] or 1
+    copied = F.getbit("copied", F.col("copy").bitwiseAND(63).cast("int")) == 1
+    seen = (texts.withColumn("word", word).join(F.broadcast(marks.filter("copied is not null").select("word", "copied")), "word", "left")
+            .select(F.when(copied, F.col("copy")).alias("copy"), F.explode(F.array_distinct(F.transform(terms(F.col("text")), bucket))).alias("bucket"))
+            .groupBy("bucket", "copy").agg(F.count("*").alias("times"))
+            .groupBy("bucket").agg(F.sum(F.when(F.col("copy").isNull(), F.col("times")).otherwise(1)).alias("df")))
+    idf = F.log(F.lit(n_texts) / F.col("df"))
     out = (seen.filter(~idf.between(least_idf, greatest_idf)).groupBy(F.shiftright("bucket", 6).alias("at"))
            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bucket").bitwiseAND(63))).alias("bits")).collect())
     words = dict.fromkeys(range(1 << (BUCKET_BITS - 6)), 0) | {r["at"]: r["bits"] for r in out}
     return F.split(F.lit(",".join(map(str, words.values()))), ",").cast("array<bigint>")
 
 
-def fingerprint(text: Column, common: Column) -> Column:
-    """Signatures of ``text`` as an array of ``lexicon * 65536 + 16 bits of hash``, by lexicon."""
+def fingerprint(text: Column, common: Column | None = None) -> Column:
+    """Signatures of ``text`` as an array of ``lexicon * 65536 + 16 bits of hash``, by lexicon.
+    They cover the terms outside the buckets ``common``, or all terms."""
     def informative(t: Column) -> Column:
         return let(bucket(t), lambda b: F.getbit(F.get(common, F.shiftright(b, 6)), b.bitwiseAND(63)) == 0)
 
@@ -71,7 +88,8 @@ def fingerprint(text: Column, common: Column) -> Column:
             F.concat(state["done"], F.array(state["lexicon"] * 65536 + state["hash"].bitwiseAND(65535))))
 
     start = F.struct(F.array().cast("array<bigint>").alias("done"), F.lit(-1).cast("long").alias("lexicon"), F.lit(0).cast("long").alias("hash"))
-    return F.aggregate(F.sort_array(F.flatten(F.transform(F.filter(terms(text), informative), in_lexicons))), start, add, close)
+    chosen = terms(text) if common is None else F.filter(terms(text), informative)
+    return F.aggregate(F.sort_array(F.flatten(F.transform(chosen, in_lexicons))), start, add, close)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -118,14 +136,22 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows = with_next(whole.withColumn("prints", fingerprint(F.col("text"), common)), ["text", "prints"])
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
-    edited = rows.select("doc_id", n.cast("long").alias("n_chars"), "prints", "next_prints",
-                         F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    found = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "prints", "next_prints",
-                          fingerprint(F.col("edited"), common).alias("edited_prints"))
-    return found.select("doc_id", "n_chars", "edited_sha256", written(F.col("prints")).alias("fingerprint"),
-                        written(F.col("edited_prints")).alias("edited_fingerprint"),
-                        likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
-                        likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+    edited = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)))
+    found = edited.withColumn("edited_prints", fingerprint(F.col("edited"), common))
+
+    def described(name: str) -> Column:
+        prints = F.col(f"{name}prints")
+        return F.when(F.size(prints) == 0, fingerprint(F.col(texts[name]))).otherwise(prints)
+
+    def alike(name: str) -> Column:
+        """Likeness of the document to another text, over all terms if either has none in the band."""
+        own, other = F.col("prints"), F.col(f"{name}prints")
+        return F.when((F.size(own) == 0) | (F.size(other) == 0), likeness(fingerprint(F.col("text")), fingerprint(F.col(texts[name])))).otherwise(likeness(own, other))
+
+    texts = {"": "text", "edited_": "edited", "next_": "next_text"}
+    return found.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        written(described("")).alias("fingerprint"), written(described("edited_")).alias("edited_fingerprint"),
+                        alike("edited_").alias("near_edited"), alike("next_").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
