@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects a document when one of its rates exceeds a cutoff. A cutoff is only used if an
+A rule rejects a document when one of its rates exceeds a cutoff. Cutoffs are only used if an
 exact binomial test on the labelled good documents of the same stratum (language) shows that
-it rejects at most ``max_false_rejection`` of them. All cutoffs of all rules and strata are
-tested, so each test runs at ``error / number of tests`` (Bonferroni), and every rule gets an
-equal share of the allowed rejections. Everything is DataFrame functions.
+all rules together reject at most ``max_false_rejection`` of them. The cutoffs are tightened
+step by step, in an order that does not depend on the good documents, up to the first failed
+test. Such a sequence needs no correction for its length, so each test runs at ``error / number
+of strata``. Everything is DataFrame functions.
 
 Defined results: a null text has no words and fails the base rule; a null language is its own
 stratum; a stratum with too few labelled documents certifies no cutoff and rejects nothing
@@ -111,29 +112,31 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, error: float = 0.05) -> DataFrame:
     """Cutoffs per stratum and rule that the test allows: ``stratum, rule, cutoff``.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and the columns of :func:`rates`. Among the
-    allowed cutoffs the one with the most rejected bad less rejected good documents wins, and
-    of equal ones the highest; a cutoff that catches no bad document is not used.
+    ``labelled`` has ``stratum``, ``good`` (boolean) and the columns of :func:`rates`. A step
+    brings one rule to its next lower cutoff, from the loosest cutoffs of all rules to the
+    strictest; steps that catch no further bad document are left out. Among the allowed steps
+    the one with the most rejected bad less rejected good documents wins, and of equal ones the
+    first.
     """
-    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.array(*map(F.lit, cuts)).alias("cuts"),
-                                         F.col(name).alias("rate")) for name, cuts in GRID.items()]))
-    counted = (labelled.select("stratum", "good", rules.alias("r"))
-               .select("stratum", "good", "r.rule", "r.cuts", F.size(F.filter("r.cuts", lambda c: c < F.col("r.rate"))).alias("passed"))
-               .groupBy("stratum", "rule", "cuts", "passed")
-               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
-    group = Window.partitionBy("stratum", "rule")
-    # one row per cutoff, with what lies above it; a stratum has at most one row per cutoff here
-    every = (counted.groupBy("stratum", "rule", "cuts")
-             .agg(F.sum("good").alias("n"), F.collect_list(F.struct("passed", "good", "bad")).alias("hist"))
-             .select("stratum", "rule", "n", "hist", F.posexplode("cuts").alias("at", "cutoff")))
-    above = lambda field: F.aggregate(F.filter("hist", lambda h: h["passed"] > F.col("at")), F.lit(0).cast("long"), lambda a, h: a + h[field])
-    tests = every.select("stratum").distinct().count() * sum(map(len, GRID.values()))
-    p = max_false_rejection / len(GRID)
-    tested = (every.select("stratum", "rule", "cutoff", "n", above("good").alias("false"), above("bad").alias("caught"))
-              .filter((F.col("caught") > 0) & (F.col("false") <= p * F.col("n")))
-              .filter(binomial_tail(F.col("false"), F.col("n"), p) <= error / max(tests, 1)))
-    best = F.row_number().over(group.orderBy((F.col("caught") - F.col("false")).desc(), F.col("cutoff").desc()))
-    return tested.withColumn("best", best).filter("best = 1").select("stratum", "rule", "cutoff")
+    order = [(rule, cutoff) for level in zip(*(reversed(cuts) for cuts in GRID.values()), strict=True) for rule, cutoff in zip(GRID, level, strict=True)]
+    steps = F.array(*[F.struct(F.lit(k).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")) for k, (rule, cutoff) in enumerate(order)])
+    over = F.filter(F.array(*[F.when(F.col(rule) > cutoff, F.lit(k)) for k, (rule, cutoff) in enumerate(order)]), lambda k: k.isNotNull())
+    # few distinct rows are left, however many documents are labelled
+    counted = labelled.select("stratum", "good", over.alias("over")).groupBy("stratum", "good", "over").agg(F.count("*").alias("docs"))
+    strata = (counted.groupBy("stratum").agg(
+        F.coalesce(F.sum(F.when(F.col("good"), F.col("docs"))), F.lit(0)).alias("n"),
+        F.array_sort(F.collect_set(F.when(~F.col("good"), F.array_min("over")))).alias("used")))
+    tests = max(strata.count(), 1)
+    first = counted.join(strata, "stratum").select("stratum", "n", "used", "good", "docs", F.array_min(F.array_intersect("over", "used")).alias("first"))
+    upto = lambda good: F.coalesce(F.sum(F.when((F.col("good") == good) & (F.col("first") <= F.col("step")), F.col("docs"))), F.lit(0))
+    # more false rejections at each step, so all steps after a failed test fail too
+    tested = (first.withColumn("step", F.explode("used")).groupBy("stratum", "n", "used", "step").agg(upto(True).alias("false"), upto(False).alias("caught"))
+              .filter(F.col("false") <= max_false_rejection * F.col("n"))
+              .filter(binomial_tail(F.col("false"), F.col("n"), max_false_rejection) <= error / tests))
+    best = F.row_number().over(Window.partitionBy("stratum").orderBy((F.col("caught") - F.col("false")).desc(), "step"))
+    return (tested.withColumn("best", best).filter("best = 1")
+            .select("stratum", F.inline(F.filter(steps, lambda x: F.array_contains("used", x["step"]) & (x["step"] <= F.col("step")))))
+            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
 
 
 def stratum(docs: DataFrame) -> Column:

@@ -109,11 +109,19 @@ def test_certified_cutoffs_bound_false_rejections(spark):
     rates = {name: F.lit(0.0) for name in quality_rules.GRID} | {"symbol_rate": F.when(F.col("good"), 0.0).otherwise(2.5)}
     table = lambda n: spark.range(n).select(F.lit("en").alias("stratum"), (F.col("id") % 4 > 0).alias("good")).withColumns(rates)
     assert [tuple(r) for r in quality_rules.certified_cutoffs(table(4000)).collect()] == [("en", "symbol_rate", 2.0)]
-    assert quality_rules.certified_cutoffs(table(100)).count() == 0  # too few to be sure
+    assert [quality_rules.certified_cutoffs(table(n)).count() for n in (78, 79)] == [0, 1]  # 58 good ones are too few to be sure, 59 are enough
+    four = table(464).crossJoin(spark.createDataFrame([("de",), ("en",), ("es",), ("fr",)], "lang string")).withColumn("stratum", F.col("lang"))
+    assert quality_rules.certified_cutoffs(four).count() == 4
+    # each rule alone rejects 3 % of the good documents, both together 6 %
+    part, good = F.floor(F.col("id") / 4) % 100, F.col("id") % 4 > 0
+    both = spark.range(40000).select(F.lit("en").alias("stratum"), good.alias("good"), *[c.alias(name) for name, c in (rates | {
+        "symbol_rate": F.when(F.when(good, part < 3).otherwise(part % 2 == 0), 2.5).otherwise(0.0),
+        "word_length": F.when(F.when(good, part.between(3, 5)).otherwise(part % 2 == 1), 25.0).otherwise(5.0)}).items()])
+    assert quality_rules.certified_cutoffs(both).count() == 1
 
 
 def test_repeated_lines(docs):
-    places = [(i, k, line) for i, t in enumerate(TEXTS) if t is not None for k, line in enumerate(t.split("\n")) if line.count(" ") >= 4]
+    places = [(i, k, line) for i, t in enumerate(TEXTS) if t is not None for k, line in enumerate(t.split("\n")) if line.strip()]
     first = {}
     for i, k, line in places:
         first.setdefault(line, (i, k))
