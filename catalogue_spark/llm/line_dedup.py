@@ -8,9 +8,10 @@ each hash, never all pairs, and the edit distance of each line to that earliest
 on the words. Everything is DataFrame functions.
 
 A line's place is its ``doc_id`` and position; of equal or near lines the earliest stays, and
-lines are judged on the input, not on what is left. Lines of fewer than ``LEAST_WORDS`` words
-are never touched. A null text has no lines and stays null. Rows that repeat a whole document
-under the same id are treated alike.
+lines are judged on the input, not on what is left. Lines of fewer than ``LEAST_WORDS`` words,
+where one word is much of the line, only go if they are repeated exactly. Words are separated by
+spaces or tabs. Blank lines stay. A null text has no lines and stays null. Rows that repeat a
+whole document under the same id are treated alike.
 """
 
 from __future__ import annotations
@@ -26,21 +27,24 @@ LEAST_WORDS = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``place`` (id, version of the text, line number), ``line``, its hash and word count."""
+    """``place`` (id, version of the text, line number), ``line`` with spaces for tabs, the hash
+    of the line as it was, and its word count. Blank lines are left out."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("all_lines"))  # hashed once a text, not once a line
     return (texts.select("doc_id", "version", F.posexplode("all_lines").alias("at", "line"))
-            .select(F.struct("doc_id", "version", "at").alias("place"), "line", F.xxhash64("line").alias("hash"),
-                    (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n"))
-            .filter(F.col("n") >= LEAST_WORDS))
+            .filter(F.ltrim("line", F.lit(" \t\r\f\v")) != "")
+            .select(F.struct("doc_id", "version", "at").alias("place"), F.replace("line", F.lit("\t"), F.lit(" ")).alias("line"), F.xxhash64("line").alias("hash"))
+            .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
 
 
 def _halves(lines: DataFrame) -> DataFrame:
     """One row per half of a line: ``front`` (first or last words) and the half's hash. A line of
-    ``n`` words can have a partner of ``n`` or ``n + 1``, hence two lengths of a half if ``n`` is odd."""
+    ``n`` words can have a partner of ``n`` or ``n + 1``, hence two lengths of a half if ``n`` is odd.
+    A short line has one row, with its own hash."""
     half = lambda k, front: F.struct(F.lit(front).alias("front"), F.xxhash64(F.lit(front), k, F.call_function("substring_index", "line", F.lit(" "), k if front else -k)).alias("key"))
     low, high = (F.col("n") / 2).cast("int"), ((F.col("n") + 1) / 2).cast("int")
     both = F.array(half(low, True), half(low, False))
-    return lines.withColumn("half", F.explode(F.when(low == high, both).otherwise(F.concat(both, F.array(half(high, True), half(high, False))))))
+    whole = F.array(F.struct(F.lit(True).alias("front"), F.col("hash").alias("key")))
+    return lines.withColumn("half", F.explode(F.when(F.col("n") < LEAST_WORDS, whole).when(low == high, both).otherwise(F.concat(both, F.array(half(high, True), half(high, False))))))
 
 
 def _slots(key: Column, bits: int) -> tuple[Column, Column]:
@@ -68,7 +72,7 @@ def _shared_lines(docs: DataFrame, bits: int) -> DataFrame:
             .filter("times > 1"))
     marks = _filter(seen, bits, again=F.lit(True), near=F.col("low") != F.col("high"))
     word, bit = _slots(F.col("half.key"), bits)
-    near = F.getbit("near", bit) == 1
+    near = (F.getbit("near", bit) == 1) & (F.col("n") >= LEAST_WORDS)
     found = halves.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.getbit("again", bit) == 1).select(
         "hash", "place", F.when(near, F.col("line")).alias("line"), (near & F.col("half.front")).alias("front"), (near & ~F.col("half.front")).alias("back"))
     return (found.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("line").alias("line"),

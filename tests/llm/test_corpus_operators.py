@@ -132,7 +132,8 @@ def test_repeated_lines(docs):
         behind = next((k for k, (x, y) in enumerate(zip(a[::-1], b[::-1])) if x != y), min(len(a), len(b)))
         return ahead + behind >= max(len(a), len(b)) - 1
 
-    late = {a for a in first if any(first[b] < first[a] and near(a, b) for b in first)}
+    long = [x for x in first if x.count(" ") >= 4]
+    late = {a for a in long if any(first[b] < first[a] and near(a, b) for b in long)}
     gone = {(i, k) for i, k, line in places if line in late or first[line] != (i, k)}
     assert late and gone
     want = [None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in enumerate(TEXTS)]
@@ -141,6 +142,12 @@ def test_repeated_lines(docs):
     assert [r["text"] for r in by_id(result)] == want
 
 
+def test_short_and_tabbed_lines(spark):
+    texts = ["Read more\n\n日本語の長い行です\na\tb\tc\td\te\tf", "Read less\n\nRead more\n \t\r\n日本語の長い行です", "a\tb\tc\td\te\tg\n\n \t\r\nRead more\nend"]
+    result = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), filter_bits=6)
+    assert [r["text"] for r in result.orderBy("doc_id").collect()] == [texts[0], "Read less\n\n \t\r", "\n \t\r\nend"]
+
+
 def test_shared_passages(docs):
     words = [(t or "").split() for t in TEXTS]
     first = {}
