@@ -7,13 +7,16 @@ window the one with the smallest hash is its anchor, and equal windows have equa
 shard is the passages around one anchor.
 
 1. The anchors of every document are counted; those of at least two documents are marked in a
-   bit filter of fixed size, which is broadcast.
+   bit filter of fixed size, which is broadcast. A second filter marks the crowded ones, such as
+   a common phrase that has other words around it each time.
 2. Documents are read again, and passages around marked anchors travel to their shard. A
    passage that the same task has already seen in an earlier document is settled there, so a
-   passage that very many documents share sends a row or so per task.
+   passage that very many documents share sends a row or so per task. Around crowded anchors
+   every window is a passage and a shard of its own.
 3. A shard is read in order of the ids. Each passage is streamed through the suffix automaton
    of the ones before it for matching statistics; places where the longest match reaches the
-   window length are covered. A shard's memory is its distinct passages.
+   window length are covered. A shard's memory is its distinct passages, of which there are no
+   more than an anchor may have before it counts as crowded.
 4. The spans of a document meet its text, and the covered words are taken out.
 
 Words are compared by 32-bit hashes, all ``window`` of them in a row. A null text is empty; rows
@@ -145,35 +148,37 @@ class Shard:
         return [end - window + 1 for end, size in enumerate(sizes) if size >= window]
 
 
-def shared_anchors(docs: DataFrame, window: int, filter_bits: int) -> np.ndarray:
-    """The filter: a bit for each anchor that two documents have, as 64-bit words."""
+def shared_anchors(docs: DataFrame, window: int, filter_bits: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two filters, as 64-bit words: a bit for each anchor that two documents have, and for each
+    that occurs more than ``crowd`` times."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = new_memory()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = (words_of(t.as_py() or "") for t in part.column("text"))
-                found = [np.unique(anchors(np.fromiter(map(memory.__getitem__, w), np.uint64, len(w)), window)[0]) for w in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.repeat(part.column("doc_id").to_numpy(), [len(f) for f in found]))],
-                                                 ["anchor", "doc"])
+                found = [np.unique(anchors(np.fromiter(map(memory.__getitem__, w), np.uint64, len(w)), window)[0], return_counts=True) for w in texts]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f for f, _ in found])), pa.array(np.repeat(part.column("doc_id").to_numpy(), [len(f) for f, _ in found])),
+                                                  pa.array(np.concatenate([n for _, n in found]).astype(np.int64))], ["anchor", "doc", "times"])
 
-    twice = (docs.mapInArrow(emit, "anchor bigint, doc bigint").groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-             .filter("low < high").select(F.pmod("anchor", F.lit(1 << filter_bits)).alias("slot")))
+    twice = (docs.mapInArrow(emit, "anchor bigint, doc bigint, times bigint").groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.sum("times").alias("times"))
+             .filter("low < high").select(F.pmod("anchor", F.lit(1 << filter_bits)).alias("slot"), "times"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
     bits = twice.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))).alias("bits")).toPandas()
-    marked = np.zeros(1 << (filter_bits - 6), np.int64)
-    marked[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return marked.view(np.uint64)
+        F.bit_or(bit).alias("shared"), F.coalesce(F.bit_or(F.when(F.col("times") > crowd, bit)), F.lit(0).cast("long")).alias("crowded")).toPandas()
+    filters = np.zeros((2, 1 << (filter_bits - 6)), np.int64)
+    filters[:, bits["word"].to_numpy(np.int64)] = bits[["shared", "crowded"]].to_numpy(np.int64).T
+    return filters[0].view(np.uint64), filters[1].view(np.uint64)
 
 
-def covered_spans(docs: DataFrame, window: int = 13, filter_bits: int = 26, remembered: int = 200_000) -> DataFrame:
-    """``doc, first, last``: word positions of ``docs`` that earlier documents share."""
-    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    marked = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window, filter_bits))
+def dealt_passages(docs: DataFrame, window: int, filter_bits: int = 26, remembered: int = 200_000, crowd: int = 5_000) -> DataFrame:
+    """``anchor, doc, first, last, passage``: the passages of ``docs`` with their shard, and with
+    no ``passage`` the spans that are settled already."""
+    marked = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window, filter_bits, crowd))
     schema = "anchor bigint, doc bigint, first int, last int, passage binary"
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, seen, bits = new_memory(), {}, marked.value
+        memory, seen, (bits, crowded) = new_memory(), {}, marked.value
         mask = np.int64((1 << filter_bits) - 1)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -184,21 +189,38 @@ def covered_spans(docs: DataFrame, window: int = 13, filter_bits: int = 26, reme
                     keys, first, last = anchors(hashes, window)
                     slot = (keys & mask).view(np.uint64)
                     kept = np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
+                    split = (crowded[slot[kept] >> np.uint64(6)] >> (slot[kept] & np.uint64(63))) & np.uint64(1)
                     short = hashes.astype(np.uint32).tobytes()
-                    for key, a, b in zip(keys[kept].tolist(), first[kept].tolist(), last[kept].tolist(), strict=True):
+                    for key, a, b, apart in zip(keys[kept].tolist(), first[kept].tolist(), last[kept].tolist(), split.tolist(), strict=True):
                         passage = short[4 * a : 4 * (b + window)]
                         before = seen.setdefault(passage, doc)
                         if before < doc:
                             rows.append((doc, doc, a, b + window - 1, None))  # settled; dealt by document
-                        else:
-                            seen[passage] = doc
+                            continue
+                        seen[passage] = doc
+                        if not apart:
                             rows.append((key, doc, a, b + window - 1, passage))
+                            continue
+                        for at_word in range(a, b + 1):
+                            one = short[4 * at_word : 4 * (at_word + window)]
+                            if seen.setdefault(one, doc) < doc:
+                                rows.append((doc, doc, at_word, at_word + window - 1, None))
+                            else:
+                                seen[one] = doc
+                                rows.append((xxhash.xxh64_intdigest(one) - (1 << 63), doc, at_word, at_word + window - 1, one))
                     if len(seen) > remembered:
                         seen.clear()
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=kinds) if rows else pa.RecordBatch.from_pylist([], schema=kinds)
 
     names = ["anchor", "doc", "first", "last", "passage"]
     kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("passage", pa.binary())])
+    return docs.mapInArrow(passages, schema)
+
+
+def covered_spans(docs: DataFrame, window: int = 13, **settings: int) -> DataFrame:
+    """``doc, first, last``: word positions of ``docs`` that earlier documents share."""
+    docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    names = ["anchor", "doc", "first", "last", "passage"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, shard = None, Shard()
@@ -218,14 +240,14 @@ def covered_spans(docs: DataFrame, window: int = 13, filter_bits: int = 26, reme
             columns = zip(*out, strict=True) if out else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc", "first", "last"])
 
-    return (docs.mapInArrow(passages, schema).repartition("anchor").sortWithinPartitions("anchor", "doc")
+    return (dealt_passages(docs, window, **settings).repartition("anchor").sortWithinPartitions("anchor", "doc")
             .mapInArrow(match, "doc bigint, first int, last int"))
 
 
-def remove_shared_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, window: int = 13, **settings: int) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256, kept`` for each row; ``kept`` is the text that
     is left, its words joined by single spaces."""
-    spans = covered_spans(docs, window).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    spans = covered_spans(docs, window, **settings).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,18 +148,28 @@ def test_short_and_tabbed_lines(spark):
     assert [r["text"] for r in result.orderBy("doc_id").collect()] == [texts[0], "Read less\n\n \t\r", "\n \t\r\nend"]
 
 
-def test_shared_passages(docs):
+@pytest.mark.parametrize("crowd", [5_000, 3])
+def test_shared_passages(docs, crowd):
     words = [(t or "").split() for t in TEXTS]
     first = {}
     for i, w in enumerate(words):
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k : k + 13]), i)
-    for i, (w, r) in enumerate(zip(words, by_id(shared_passages.remove_shared_passages(docs)), strict=True)):
+    for i, (w, r) in enumerate(zip(words, by_id(shared_passages.remove_shared_passages(docs, crowd=crowd)), strict=True)):
         gone = {k + j for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for j in range(13)}
         assert r["kept"] == " ".join(x for k, x in enumerate(w) if k not in gone)
         assert r["n_removed"] == len(gone)
 
 
+def test_common_phrases_do_not_fill_a_shard(spark):
+    rng = random.Random(4)
+    draw = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(8))
+    texts = spark.createDataFrame([(i, f"{draw()} as we all know by now the whole town is up early {draw()}") for i in range(400)], "doc_id long, text string")
+    largest = lambda crowd: (shared_passages.dealt_passages(texts, 13, crowd=crowd).filter("passage is not null")
+                             .groupBy("anchor").agg(F.countDistinct("passage").alias("n")).agg(F.max("n")).first()[0])
+    assert largest(1000) > 50 and largest(20) <= 20
+
+
 def test_suffix_automaton_matches():
     rng = random.Random(3)
     for _ in range(50):
