@@ -9,6 +9,9 @@ Anchor positions (``pos``) are 1-based among all anchors of the page. To know th
 of an anchor that sits inside a cell, the page is first split before every anchor and each
 piece is prefixed with a marker carrying its index; a cell's anchors then carry their own
 page-wide position, with no per-page window or shuffle.
+
+Cells are read with one pattern. Only on pages with a table inside a cell are the open cells of
+each table level tracked, so that an outer cell's text has that of the inner ones.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from catalogue_spark.sources.tables import good_pages, is_listing
 ANCHOR = r"<a\b" + ATTRS + ">"
 _MARK = "\u0001"
 _CELL = (r"(?is)<td\b" + ATTRS + r">(.*?)(?=</td\s*>|<t[dh]\b|</?tr\b|</?table\b|\z)")
-# A standalone run of 5 or 6 digits: not part of a longer digit run.
-CELL_CODE = r"(?<![0-9])[0-9]{5,6}(?![0-9])"
+# A table inside a cell.
+_TABLE_IN_CELL = r"(?is)<td\b(?:[^<]++|<(?!/?(?:table|tr|td)\b|th\b))*+<table\b"
+# A run of 5 or 6 digits of any script that stands alone as a word.
+CELL_CODE = r"(?<![\p{L}\p{N}_])\p{Nd}{5,6}(?![\p{L}\p{N}_])"
 
 METHOD_RANK = {"popup": 0, "cell": 1, "direct": 2}
 
@@ -70,6 +75,46 @@ def _link(method: str, pos: Column, url: Column, ramz_code: Column | None = None
     return let(url, build)
 
 
+def nested_cells(html: Column) -> Column:
+    """Markup of every ``<td>`` with all that is inside it, inner tables included, outer cells first.
+
+    The page is split at table tags and read once with a stack: for each open table level, where
+    its open cell started, or -1. A cell ends at the next cell or row tag of its own table, at the
+    end of that table or at the end of the page.
+    """
+    def read(pieces: Column) -> Column:
+        cell = "struct<first: int, last: int>"
+        start = F.struct(F.lit(0).alias("at"), F.array(F.lit(-1)).alias("open"), F.array().cast(f"array<{cell}>").alias("cells"))
+
+        def step(acc: Column, piece: Column) -> Column:
+            tag = F.lower(F.regexp_extract(piece, r"\A</?[A-Za-z]+", 0))
+            levels, at, current = acc["open"], acc["at"], F.element_at(acc["open"], -1)
+            outer = F.slice(levels, 1, F.size(levels) - 1)
+            opened = (F.when(tag == "<table", F.array_append(levels, F.lit(-1)))
+                      .when((tag == "</table") & (F.size(levels) > 1), outer)
+                      .when(tag == "<td", F.array_append(outer, at))
+                      .when((tag == "") | (tag == "</th"), levels)
+                      .otherwise(F.array_append(outer, F.lit(-1))))
+            ends = (current >= 0) & ~tag.isin("", "<table", "</th")
+            cells = F.when(ends, F.array_append(acc["cells"], F.struct(current.alias("first"), at.alias("last")).cast(cell))).otherwise(acc["cells"])
+            return F.struct((at + 1).alias("at"), opened.alias("open"), cells.alias("cells"))
+
+        def close(acc: Column) -> Column:
+            left = F.transform(F.filter(acc["open"], lambda first: first >= 0), lambda first: F.struct(first.alias("first"), acc["at"].alias("last")).cast(cell))
+            return F.array_sort(F.concat(acc["cells"], left))
+
+        return F.transform(F.aggregate(pieces, start, step, close), lambda c: F.array_join(F.slice(pieces, c["first"] + 1, c["last"] - c["first"]), ""))
+
+    return let(F.split(html, r"(?i)(?=</?(?:table|tr|td|th)\b)"), read)
+
+
+def first_per_anchor(links: Column) -> Column:
+    """The first of the links with the same position."""
+    ranked = F.array_sort(F.transform(links, lambda link, i: F.struct(link["pos"].alias("pos"), i.alias("i"), link.alias("link"))))
+    kept = let(ranked, lambda r: F.filter(r, lambda x, i: (i == 0) | (F.get(r, i - 1)["pos"] != x["pos"])))
+    return F.transform(kept, lambda x: x["link"])
+
+
 def page_links(html: Column, base: Column | str = site.ROOT_URL) -> Column:
     """``array<struct<rank, pos, ramz_code, ramz_id, url, method>>`` of every candidate link.
 
@@ -78,7 +123,7 @@ def page_links(html: Column, base: Column | str = site.ROOT_URL) -> Column:
     * direct: href has ``filiere.php`` and ``id=`` and is not ``javascript:``; an ``http``
       href is kept, others are resolved;
     * cell: a popup anchor inside a ``<td>`` whose text shows a standalone 5-6 digit number;
-      that number is both code and id.
+      that number is both code and id. In nested cells the outermost one with a number counts.
 
     Candidates without an id are dropped.
     """
@@ -105,7 +150,6 @@ def page_links(html: Column, base: Column | str = site.ROOT_URL) -> Column:
                 F.concat(F.lit(_MARK), i.cast("string"), F.lit(_MARK), p))),
             "",
         )
-        cells = F.regexp_extract_all(marked, F.lit(_CELL), F.lit(1))
         marked_anchor = "(?i)" + _MARK + "([0-9]+)" + _MARK + "(" + ANCHOR + ")"
 
         def cell_links(cell: Column) -> Column:
@@ -126,7 +170,8 @@ def page_links(html: Column, base: Column | str = site.ROOT_URL) -> Column:
 
             return let(F.get(F.regexp_extract_all(text, F.lit(CELL_CODE), F.lit(0)), 0), with_code)
 
-        in_cells = F.flatten(F.transform(cells, cell_links))
+        in_cells = let(marked, lambda m: F.when(m.rlike(_TABLE_IN_CELL), first_per_anchor(F.flatten(F.transform(nested_cells(m), cell_links))))
+                       .otherwise(F.flatten(F.transform(F.regexp_extract_all(m, F.lit(_CELL), F.lit(1)), cell_links))))
         return let(let(hrefs, by_kind), lambda k: F.concat(k["popups"], in_cells, k["directs"]))
 
     every = let(markup_only(html), from_clean)

@@ -144,7 +144,7 @@ def test_listing_links_match(spark, sf001, fetch_rows):
                 if rid:
                     direct.add((fid, a["pos"], code_of(rid), rid, u))
         for c in p.cells:
-            m = re.search(r"(?<![0-9])[0-9]{5,6}(?![0-9])", "".join(c["text"]).strip())
+            m = re.search(r"\b\d{5,6}\b", "".join(c["text"]).strip())
             if not m:
                 continue
             for a in c["anchors"]:
