@@ -19,6 +19,11 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
+def collapse_spaces(c: Column) -> Column:
+    """Runs of Unicode whitespace as one space, none at the ends."""
+    return F.trim(F.regexp_replace(c, "(?U)" + _WS + "+", " "))
+
+
 def is_blank(c: Column) -> Column:
     """True when the text is empty or only whitespace; null stays null."""
     return ustrip(c) == F.lit("")

@@ -116,26 +116,6 @@ def field_filled(df: DataFrame, field: str) -> Column:
 
 
 ESSENTIAL = ["ramz_code", "ramz_id", "ramz_link", "university_name", "bac_type_name", "field_of_study", "historical_scores"]
-# Completeness targets per field group, in percent.
-TARGET_GROUPS = [("essential", ESSENTIAL, 100.0)]
-
-
-def completeness_targets(catalogue: DataFrame, groups=TARGET_GROUPS) -> DataFrame:
-    """Per field group: the mean fill percentage of its fields, and whether it meets the target.
-
-    Groups whose fields are not all present in the table are skipped.
-    """
-    rows = distinct_rows(catalogue)
-    present = [(g, fs, t) for g, fs, t in groups if all(f in rows.columns for f in fs)]
-    fields = sorted({f for _, fs, _ in present for f in fs})
-    agg = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(field_filled(rows, f)).alias(f) for f in fields])
-    per_group = []
-    for g, fs, t in present:
-        pcts = [F.try_divide(F.col(f) * F.lit(100.0), F.col("_n")) for f in fs]
-        mean = sum(pcts[1:], pcts[0]) / F.lit(float(len(pcts)))
-        per_group.append(F.struct(F.lit(g).alias("group"), F.lit(t).alias("target"), F.round(mean, 1).alias("percent")))
-    out = agg.select(F.inline(F.array(*per_group)))
-    return out.select("group", "target", "percent", F.coalesce(F.col("percent") >= F.col("target"), F.lit(False)).alias("passed"))
 
 
 def record_completeness(catalogue: DataFrame, fields: list[str] = site.CATALOGUE_FIELDS) -> DataFrame:
@@ -314,13 +294,6 @@ SELECT ramz_id, round(100.0 * ({' + '.join(
 FROM c
 """
 
-COMPLETENESS_TARGETS_SQL = f"""
-WITH {_DISTINCT_CATALOGUE}
-SELECT 'essential' AS "group", 100.0 AS target, round(p, 1) AS percent, round(p, 1) >= 100.0 AS passed
-FROM (SELECT ({' + '.join('100.0 * count(*) FILTER (WHERE ' + (_MAP_FILLED if f == 'historical_scores' else _FILLED.format(c=f)) + ') / count(*)' for f in ESSENTIAL)}) / {len(ESSENTIAL)} AS p
-      FROM c)
-"""
-
 _VALID = f"({LOAD_CATALOGUE_SQL})"
 
 SCORE_TRENDS_SQL = f"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources.tables import has_body
 
 LATEST_ORDER = ("fetched_at", "fetch_id")
@@ -42,10 +43,14 @@ def latest_per_url(fetch: DataFrame, method: str, good_only: bool = False, page:
 
 
 def bodies(fetch: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """``(fetch_id, html)`` for the given ids; the id list is small and is broadcast by AQE
-    when it fits, so the fetch log's bodies are filtered before any exchange."""
+    """``(fetch_id, html)`` once for each of the given ids.
+
+    The ids are made distinct before they meet the bodies. A list that fits is broadcast, and the
+    bodies are filtered where they are read; else they are dealt by fetch_id once, and the join,
+    the removal of copies and a later join on fetch_id all use that one exchange.
+    """
     ids = fetch_ids.select("fetch_id").distinct()
-    return fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi")
+    return fetch.select("fetch_id", "html").join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
 
 
 def attach_pages(links: DataFrame, fetch: DataFrame, with_html: bool = True) -> DataFrame:
@@ -57,8 +62,8 @@ def attach_pages(links: DataFrame, fetch: DataFrame, with_html: bool = True) ->
     joined = links.join(latest, "url", "left")
     if not with_html:
         return joined
-    page = bodies(fetch, joined.filter(F.col("fetch_id").isNotNull())).dropDuplicates(["fetch_id"])
-    return joined.join(page, "fetch_id", "left")
+    joined = cut_lineage(joined)  # used twice; without it the log would be read once more
+    return joined.join(bodies(fetch, joined.filter(F.col("fetch_id").isNotNull())), "fetch_id", "left")
 
 
 def fetch_outcomes(fetch: DataFrame) -> DataFrame:

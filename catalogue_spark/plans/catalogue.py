@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogue_spark import site
 from catalogue_spark.operators import catalogue as cat
-from catalogue_spark.operators import probes
+from catalogue_spark.operators import editions, enrichment, graduates, probes, similar
 from catalogue_spark.session import run_folder
+from catalogue_spark.sources import versions
 from catalogue_spark.sources.tables import fetch_log, table
 
 
@@ -51,8 +53,14 @@ def institution_directory_rebuild(spark: SparkSession, data_dir: str) -> DataFra
     return cat.directory_rebuild(_catalogue(spark, data_dir))
 
 
+def enhanced_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue record with its institution's profile, images and employment data nested in."""
+    supplied = [table(spark, data_dir, name) for name in ("institution_profiles", "image_links", "assets", "alumni_surveys")]
+    return enrichment.enhanced_catalogue(_catalogue(spark, data_dir), *supplied)
+
+
 def completeness_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.completeness_targets(_catalogue(spark, data_dir))
+    return enrichment.completeness_targets(enhanced_catalogue(spark, data_dir))
 
 
 def record_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +84,8 @@ def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.catalogue_enrichment(_catalogue(spark, data_dir), table(spark, data_dir, "institution_directory"),
+    """The enhanced records with directory rows, programme names and figures of their university."""
+    return cat.catalogue_enrichment(enhanced_catalogue(spark, data_dir), table(spark, data_dir, "institution_directory"),
                                     table(spark, data_dir, "programme_codes"))
 
 
@@ -106,3 +115,53 @@ def catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's records against the published catalogue (see ``operators.catalogue``)."""
     from catalogue_spark.plans.crawl import records
     return cat.catalogue_drift(records(spark, data_dir), _catalogue(spark, data_dir))
+
+
+# --- editions --------------------------------------------------------------------------
+
+
+def update_catalogue(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the stored catalogue at ``table_path`` by its update with the newest edition.
+
+    The first update starts from the table ``catalogue``. The result is written as the next version
+    of the stored table, which readers see only when it is complete.
+    """
+    path = table_path or run_folder(spark, "catalogue")
+    stored = versions.read_latest(spark, path)
+    before = _catalogue(spark, data_dir) if stored is None else stored.select(*site.CATALOGUE_FIELDS)
+    return spark.read.parquet(versions.write_next(editions.update_catalogue(before, table(spark, data_dir, "catalogue_edition")), path))
+
+
+def clean_catalogue(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The updated catalogue, cleaned; removed scores go to ``quarantine_dir`` with programme, year and text."""
+    updated = editions.update_catalogue(_catalogue(spark, data_dir), table(spark, data_dir, "catalogue_edition")).select(*site.CATALOGUE_FIELDS)
+    editions.removed_scores(updated).write.mode("errorifexists").parquet(quarantine_dir or run_folder(spark, "quarantine"))
+    return editions.clean_catalogue(updated)
+
+
+def institution_directory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    both = _catalogue(spark, data_dir).unionByName(table(spark, data_dir, "catalogue_edition"))
+    return enrichment.institution_directory_gaps(both, table(spark, data_dir, "institution_directory"))
+
+
+def image_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrichment.image_gaps(_catalogue(spark, data_dir), table(spark, data_dir, "image_links"), table(spark, data_dir, "assets"))
+
+
+# --- choosing a programme --------------------------------------------------------------
+
+
+def similar_programmes(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    return similar.similar_programmes(_catalogue(spark, data_dir), k)
+
+
+def employment_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graduates.employment_statistics(table(spark, data_dir, "alumni_surveys"))
+
+
+def time_to_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graduates.time_to_first_job(table(spark, data_dir, "alumni_surveys"), _catalogue(spark, data_dir))
+
+
+def best_choices(spark: SparkSession, data_dir: str, min_answers: int = 10) -> DataFrame:
+    return graduates.best_choices(_catalogue(spark, data_dir), table(spark, data_dir, "alumni_surveys"), min_answers)

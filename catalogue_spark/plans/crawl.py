@@ -18,6 +18,7 @@ from catalogue_spark.operators.profile import completeness_truthy
 from catalogue_spark.session import cut_lineage, run_folder
 from catalogue_spark.sources import snapshots as snap
 from catalogue_spark.sources import writers
+from catalogue_spark.sources.files import read_latest_snapshot
 from catalogue_spark.sources.tables import fetch_log
 
 
@@ -118,6 +119,14 @@ def collect_links_job(spark: SparkSession, data_dir: str, out_dir: str, run_ts:
     return report | {"path": path, "links": links.select(*discovery.LINK_OUT), "report": writers.write_report(spark, report, out_dir, run_ts)}
 
 
+def reload_saved_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts: str = site.DEFAULT_RUN_TS) -> DataFrame:
+    """Save the collected links in ``out_dir`` and load the newest list saved there, as a later run
+    does that finds no links of its own."""
+    out = out_dir or run_folder(spark, "links")
+    collect_links_job(spark, data_dir, out, run_ts)
+    return read_latest_snapshot(spark, out).select(*discovery.LINK_OUT)
+
+
 def first_link_per_bac(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.first_link_per_bac(collected_links(spark, data_dir)[1])
 

@@ -66,9 +66,19 @@ def read_links(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, glob: str = "*ramz*.json") -> DataFrame:
-    """Links of the newest matching file of ``folder`` only; never an older one."""
+    """Links of the newest matching file or saved list of ``folder`` only; never an older one.
+
+    The newest is found in the folder's listing (ties: the larger path), because Spark's readers
+    pass over an empty file.
+    """
     from catalogue_spark.sources.snapshots import latest_snapshot_links
-    return latest_snapshot_links(read_link_files(spark, folder, glob))
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest = max(((f.getModificationTime(), f.getPath().toString()) for f in found), default=None)
+    if newest is None:
+        return latest_snapshot_links(spark.createDataFrame([], LINK_FILE_SCHEMA))
+    return latest_snapshot_links(_link_files(spark, newest[1]))
 
 
 def read_programme_codes(spark: SparkSession, path: str) -> DataFrame:
@@ -85,7 +95,8 @@ def read_institutions(spark: SparkSession, path: str) -> DataFrame:
 def read_catalogue(spark: SparkSession, path: str, fmt: str = "json", array: bool = False) -> DataFrame:
     """The published catalogue from JSON (history as an object) or CSV (history as text).
 
-    JSON is read as JSON Lines, or with ``array`` as one JSON array per file.
+    JSON is read as JSON Lines, or with ``array`` as one JSON array per file. CSV cannot tell an
+    empty text from a missing one; a published catalogue has no missing texts, so both are ``''``.
     """
     if fmt == "json":
         return spark.read.schema(CATALOGUE_SCHEMA).option("multiLine", array).json(path)
@@ -95,7 +106,7 @@ def read_catalogue(spark: SparkSession, path: str, fmt: str = "json", array: boo
     raw = (spark.read.schema(flat).option("header", True).option("multiLine", True).option("escape", '"')
            .option("encoding", "UTF-8").csv(path))
     return raw.select(*[F.from_json(F.col(c), "map<string,string>").alias(c) if c == "historical_scores"
-                        else F.col(c) for c in site.CATALOGUE_FIELDS])
+                        else F.coalesce(F.col(c), F.lit("")).alias(c) for c in site.CATALOGUE_FIELDS])
 
 
 def write_catalogue(catalogue: DataFrame, path: str, fmt: str = "json") -> None:
