@@ -63,8 +63,7 @@ def test_named_jobs_leave_their_files(spark, tables, scratch):
     scores = catalogue.load_catalogue(spark, tables, f"{scratch}/bad_scores")
     assert spark.read.parquet(f"{scratch}/bad_scores").count() == scores.filter("not valid").count()
     names = pages.page_snapshot_names(spark, tables, f"{scratch}/snapshots")
-    stored = spark.read.parquet(f"{scratch}/snapshots/pages")
-    assert {r.name for r in stored.select("name").collect()} == {r[names.columns.index("name")] for r in names.collect()}
+    assert set(os.listdir(f"{scratch}/snapshots/pages")) == {r.name for r in names.select("name").collect()}
     archive.reparse_archive(spark, tables, f"{scratch}/reparse")
     assert set(read("reparse")) == {"null_link", "empty_page"}
 

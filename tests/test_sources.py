@@ -27,6 +27,10 @@ def test_read_pages_and_newest_link_file(spark, scratch):
     with open(f"{scratch}/links/ramz_links_2.json", "w", encoding="utf-8") as fh:
         fh.write("[]")
     assert files.read_latest_snapshot(spark, f"{scratch}/links").count() == 0
+    os.remove(f"{scratch}/links/ramz_links_2.json")
+    assert files.read_latest_snapshot(spark, f"{scratch}/links").count() == 1
+    open(f"{scratch}/links/ramz_links_3.json", "w").close()  # no bytes at all
+    assert files.read_latest_snapshot(spark, f"{scratch}/links").count() == 0
 
 
 def test_codes_csv_with_arabic_header(spark, scratch):
