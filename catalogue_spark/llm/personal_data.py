@@ -7,8 +7,8 @@ shape, at the label of the token beside it, and, along skip links, at the labels
 equal or similar tokens of the document, however far away. Loopy message passing over all
 links makes the labels of such tokens agree.
 
-The field is trained on at most ``sample`` documents that hold a digit or "@", with the labels
-that the patterns give. Links join a token to the previous similar one, so their number grows
+The field is trained on about ``sample`` documents that hold a digit or "@", of any length, with
+the labels that the patterns give; only their tokens' features leave the executors. Links join a token to the previous similar one, so their number grows
 with the text. All documents of a batch are one graph of separate parts. A null text is empty.
 """
 
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,14 @@ from catalogue_spark.sources.tables import table
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: What can stand before the "@" of an e-mail address, and the rest of one.
+MAILBOX = "".join(map(chr, range(ord("a"), ord("z") + 1)))
+MAILBOX += MAILBOX.upper() + "0123456789._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Where a token of interest begins to be recognisable.
 SIGN = re.compile(r"[0-9@]")
 TOKEN_END = re.compile(r"[\x20\x09-\x0D]|$")
@@ -52,21 +56,33 @@ def luhn(digits: str) -> bool:
 
 def holds(kind: str, found: str) -> bool:
     """True if a match of the pattern of ``kind`` is one."""
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p[-4:]) <= 255 for p in found.split("."))
     digits = re.sub(r"[^0-9]", "", found)
     return 13 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def mail_spans(text: str) -> Iterator[Span]:
+    """E-mail addresses, read from each "@" to both sides, so that long words cost no more than others."""
+    begin, at = 0, text.find("@")
+    while at >= 0:
+        start, host = begin + len(text[begin:at].rstrip(MAILBOX)), MAIL_HOST.match(text, at)
+        begin = at + 1
+        if start < at and host:
+            begin = host.end()
+            yield "email", start, begin
+        at = text.find("@", begin)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """``(kind, start, end)`` of all pattern matches that hold, by kind and start."""
     if not SIGN.search(text):
         return []
-    return [(kind, m.start(), m.end()) for kind, pattern in PATTERNS.items()
-            if (kind != "email" or "@" in text) and (kind != "phone" or "+" in text)
-            for m in pattern.finditer(text) if holds(kind, m.group())]
+    return [*mail_spans(text), *((kind, m.start(), m.end()) for kind, pattern in PATTERNS.items() if kind != "phone" or "+" in text
+                                 for m in pattern.finditer(text) if holds(kind, m.group()))]
+
+
+TOKEN_PARTS = ["features", "labels", "chain", "skip"]
 
 
 @dataclass
@@ -161,13 +177,15 @@ class SkipChainField:
         source = np.concatenate((tokens.chain[:, 0], tokens.chain[:, 1], tokens.skip[:, 0], tokens.skip[:, 1]))
         target = np.concatenate((tokens.chain[:, 1], tokens.chain[:, 0], tokens.skip[:, 1], tokens.skip[:, 0]))
         c, s = len(tokens.chain), len(tokens.skip)
-        potential = np.exp(np.concatenate((np.repeat(self.chain[None], c, 0), np.repeat(self.chain.T[None], c, 0), np.repeat(self.skip[None], 2 * s, 0))))
+        parts = ((slice(0, c), np.exp(self.chain)), (slice(c, 2 * c), np.exp(self.chain.T)), (slice(2 * c, None), np.exp(self.skip)))
         back = np.concatenate((np.arange(c, 2 * c), np.arange(c), np.arange(2 * c + s, 2 * c + 2 * s), np.arange(2 * c, 2 * c + s)))
         sent = np.zeros((len(source), own.shape[1]))  # log messages
         for _ in range(rounds if len(source) else 0):
             belief = own.copy()
             np.add.at(belief, target, sent)
-            out = np.einsum("ea,eab->eb", softmax(belief[source] - sent[back]), potential)
+            out = softmax(belief[source] - sent[back])
+            for part, potential in parts:
+                out[part] = out[part] @ potential
             sent = damping * sent + (1 - damping) * np.log(out / out.sum(axis=1, keepdims=True))
         np.add.at(own, target, sent)
         return softmax(own)
@@ -192,31 +210,62 @@ def all_spans(texts: list[str], field: SkipChainField, least: float = 0.9) -> tu
     return base, [sorted(s, key=lambda x: (KINDS.index(x[0]), x[1], x[2])) for s in every]
 
 
-def learn_field(docs: DataFrame, sample: int = 3000, longest: int = 20_000) -> SkipChainField:
-    """Fit the field on at most ``sample`` documents, of at most ``longest`` characters, that
-    hold a digit or "@"."""
-    chosen = (docs.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest))
-              .select("text").orderBy(F.xxhash64("text"), "text").limit(sample).toPandas()["text"].tolist())
-    return SkipChainField.fit(read_tokens(chosen, [pattern_spans(t) for t in chosen]))
+def learn_field(docs: DataFrame, sample: int = 3000) -> SkipChainField:
+    """Fit the field on about ``sample`` of the documents that hold a digit or "@", or on all if
+    there are fewer.
+
+    Documents are drawn by a hash of id and text, so no text is sorted or sent to the driver.
+    """
+    signed = docs.filter(F.col("text").rlike("[0-9@]"))
+    share = min(sample / max(signed.count(), 1), 1.0)
+    drawn = signed.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens = read_tokens([text.as_py()], [pattern_spans(text.as_py())])
+                arrays = (tokens.features.astype(np.float32), tokens.labels, tokens.chain, tokens.skip)
+                yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()]) for a in arrays], TOKEN_PARTS)
+
+    found = drawn.select("text").mapInArrow(read, ", ".join(f"{part} binary" for part in TOKEN_PARTS)).toArrow().to_pylist()
+    features = [np.frombuffer(r["features"], np.float32).reshape(-1, len(shape("1"))) for r in found]
+    first = np.cumsum([0, *map(len, features)])
+    links = {part: np.concatenate([np.empty((0, 2), np.int64), *(np.frombuffer(r[part], np.int64).reshape(-1, 2) + n for r, n in zip(found, first))]) for part in TOKEN_PARTS[2:]}
+    labels = np.concatenate([np.empty(0, np.int64), *(np.frombuffer(r["labels"], np.int64) for r in found)])
+    return SkipChainField.fit(Tokens([], [], [], np.concatenate([np.empty((0, len(shape("1")))), *features]), labels, **links))
 
 
 def written(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
+def in_parts(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+    """``texts`` in lists of at most ``most`` characters, or of one text."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > most:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
+
+
 def find_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the number of pattern spans of each kind, the SHA-256 of
     their list, and ``spans`` with those added by the field. Offsets count code points."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, every = all_spans([t or "" for t in batch["text"]], field)
-            counts = {f"n_{k}": np.array([sum(s[0] == k for s in b) for b in base], np.int64) for k in KINDS}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], **counts,
-                                "base_sha256": [hashlib.sha256(written(b).encode()).hexdigest() for b in base],
-                                "spans": [written(e) for e in every]})
+            rows = [row for part in in_parts([t.as_py() or "" for t in batch.column("text")]) for row in zip(*all_spans(part, field), strict=True)]
+            counts = [pa.array([sum(s[0] == k for s in base) for base, _ in rows], pa.int64()) for k in KINDS]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *counts, pa.array([hashlib.sha256(written(base).encode()).hexdigest() for base, _ in rows], pa.string()),
+                 pa.array([written(every) for _, every in rows], pa.string())],
+                ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         find, f"doc_id {kind}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
 
 
@@ -234,8 +283,8 @@ def mask_personal_data(docs: DataFrame, field: SkipChainField) -> DataFrame:
     """``docs`` with personal data in ``text`` masked; null texts stay null."""
     def hide(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts = [t or "" for t in batch]
-            yield pd.Series([None if t is None else mask(t, s) for t, s in zip(batch, all_spans(texts, field)[1], strict=True)], dtype=object)
+            every = [s for part in in_parts([t or "" for t in batch]) for s in all_spans(part, field)[1]]
+            yield pd.Series([None if t is None else mask(t, s) for t, s in zip(batch, every, strict=True)], dtype=object)
 
     return docs.withColumn("text", F.pandas_udf(hide, "string")("text"))
 

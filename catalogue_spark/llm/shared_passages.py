@@ -20,7 +20,8 @@ shard is the passages around one anchor.
 4. The spans of a document meet its text, and the covered words are taken out.
 
 Words are compared by 32-bit hashes, all ``window`` of them in a row. A null text is empty; rows
-without an id are neither changed nor a reference; rows that repeat an id share their spans.
+without an id are neither changed nor a reference; texts that share an id are no reference for
+each other, and each has its own spans.
 """
 
 from __future__ import annotations
@@ -47,6 +48,12 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().split()
 
 
+def text_hash(text: str) -> int:
+    """What Spark's ``xxhash64`` gives for ``text``."""
+    unsigned = xxhash.xxh64_intdigest(text.encode(), 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
 def new_memory() -> Remembered:
     return Remembered(lambda word: xxhash.xxh64_intdigest(word))
 
@@ -165,17 +172,18 @@ def shared_anchors(docs: DataFrame, window: int, filter_bits: int, crowd: int) -
              .filter("low < high").select(F.pmod("anchor", F.lit(1 << filter_bits)).alias("slot"), "times"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").bitwiseAND(63).cast("int"))
     bits = twice.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(bit).alias("shared"), F.coalesce(F.bit_or(F.when(F.col("times") > crowd, bit)), F.lit(0).cast("long")).alias("crowded")).toPandas()
+        F.bit_or(bit).alias("shared"), F.coalesce(F.bit_or(F.when(F.col("times") > crowd, bit)), F.lit(0).cast("long")).alias("crowded")).toArrow()
     filters = np.zeros((2, 1 << (filter_bits - 6)), np.int64)
-    filters[:, bits["word"].to_numpy(np.int64)] = bits[["shared", "crowded"]].to_numpy(np.int64).T
+    for row, name in zip(filters, ("shared", "crowded")):
+        row[bits["word"].to_numpy()] = bits[name].to_numpy()
     return filters[0].view(np.uint64), filters[1].view(np.uint64)
 
 
 def dealt_passages(docs: DataFrame, window: int, filter_bits: int = 26, remembered: int = 200_000, crowd: int = 5_000) -> DataFrame:
-    """``anchor, doc, first, last, passage``: the passages of ``docs`` with their shard, and with
-    no ``passage`` the spans that are settled already."""
+    """``anchor, doc, copy, first, last, passage``: the passages of ``docs`` with their shard, and
+    with no ``passage`` the spans that are settled already. ``copy`` is the hash of the text."""
     marked = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window, filter_bits, crowd))
-    schema = "anchor bigint, doc bigint, first int, last int, passage binary"
+    schema = "anchor bigint, doc bigint, copy bigint, first int, last int, passage binary"
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, seen, (bits, crowded) = new_memory(), {}, marked.value
@@ -184,7 +192,8 @@ def dealt_passages(docs: DataFrame, window: int, filter_bits: int = 26, remember
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    words = words_of(text.as_py() or "")
+                    whole = text.as_py() or ""
+                    words, copy = words_of(whole), text_hash(whole)
                     hashes = np.fromiter(map(memory.__getitem__, words), np.uint64, len(words))
                     keys, first, last = anchors(hashes, window)
                     slot = (keys & mask).view(np.uint64)
@@ -195,59 +204,59 @@ def dealt_passages(docs: DataFrame, window: int, filter_bits: int = 26, remember
                         passage = short[4 * a : 4 * (b + window)]
                         before = seen.setdefault(passage, doc)
                         if before < doc:
-                            rows.append((doc, doc, a, b + window - 1, None))  # settled; dealt by document
+                            rows.append((doc, doc, copy, a, b + window - 1, None))  # settled; dealt by document
                             continue
                         seen[passage] = doc
                         if not apart:
-                            rows.append((key, doc, a, b + window - 1, passage))
+                            rows.append((key, doc, copy, a, b + window - 1, passage))
                             continue
                         for at_word in range(a, b + 1):
                             one = short[4 * at_word : 4 * (at_word + window)]
                             if seen.setdefault(one, doc) < doc:
-                                rows.append((doc, doc, at_word, at_word + window - 1, None))
+                                rows.append((doc, doc, copy, at_word, at_word + window - 1, None))
                             else:
                                 seen[one] = doc
-                                rows.append((xxhash.xxh64_intdigest(one) - (1 << 63), doc, at_word, at_word + window - 1, one))
+                                rows.append((xxhash.xxh64_intdigest(one) - (1 << 63), doc, copy, at_word, at_word + window - 1, one))
                     if len(seen) > remembered:
                         seen.clear()
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=kinds) if rows else pa.RecordBatch.from_pylist([], schema=kinds)
 
-    names = ["anchor", "doc", "first", "last", "passage"]
-    kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("passage", pa.binary())])
+    names = ["anchor", "doc", "copy", "first", "last", "passage"]
+    kinds = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("copy", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("passage", pa.binary())])
     return docs.mapInArrow(passages, schema)
 
 
 def covered_spans(docs: DataFrame, window: int = 13, **settings: int) -> DataFrame:
-    """``doc, first, last``: word positions of ``docs`` that earlier documents share."""
+    """``doc, copy, first, last``: word positions of ``docs`` that earlier documents share."""
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    names = ["anchor", "doc", "first", "last", "passage"]
+    names = ["anchor", "doc", "copy", "first", "last", "passage"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, shard = None, Shard()
         for batch in batches:
-            out: list[tuple[int, int, int]] = []
-            for key, doc, first, last, passage in zip(*(batch.column(n).to_pylist() for n in names), strict=True):
+            out: list[tuple[int, int, int, int]] = []
+            for key, doc, copy, first, last, passage in zip(*(batch.column(n).to_pylist() for n in names), strict=True):
                 if passage is None:
-                    out.append((doc, first, last))
+                    out.append((doc, copy, first, last))
                     continue
                 if key != anchor:
                     anchor, shard = key, Shard()
                 starts = shard.covered(doc, passage, window)
                 if starts and starts[-1] - starts[0] == len(starts) - 1:
-                    out.append((doc, first + starts[0], first + starts[-1] + window - 1))
+                    out.append((doc, copy, first + starts[0], first + starts[-1] + window - 1))
                 else:
-                    out += [(doc, first + s, first + s + window - 1) for s in starts]
-            columns = zip(*out, strict=True) if out else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc", "first", "last"])
+                    out += [(doc, copy, first + s, first + s + window - 1) for s in starts]
+            columns = zip(*out, strict=True) if out else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc", "copy", "first", "last"])
 
     return (dealt_passages(docs, window, **settings).repartition("anchor").sortWithinPartitions("anchor", "doc")
-            .mapInArrow(match, "doc bigint, first int, last int"))
+            .mapInArrow(match, "doc bigint, copy bigint, first int, last int"))
 
 
 def remove_shared_passages(docs: DataFrame, window: int = 13, **settings: int) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256, kept`` for each row; ``kept`` is the text that
     is left, its words joined by single spaces."""
-    spans = covered_spans(docs, window, **settings).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    spans = covered_spans(docs, window, **settings).groupBy("doc", "copy").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +275,8 @@ def remove_shared_passages(docs: DataFrame, window: int = 13, **settings: int) -
                                              ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans")
+    same = (F.col("doc_id") == F.col("doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("copy"))
+    joined = docs.select("doc_id", "text").join(spans, same, "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, f"doc_id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, kept string")
 
 

@@ -15,13 +15,13 @@ empty. Rows that repeat a ``doc_id`` each get a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogue_spark.llm.components import smallest_reachable
@@ -128,12 +128,30 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, bl
     return prints.join(group, "print").select("doc_id", "print", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, **settings: int) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, **settings: int) -> DataFrame:
     """The documents of ``docs``, with all columns, that have the smallest id of their group.
-    Rows without an id stay."""
-    groups = near_duplicate_groups(docs.filter("doc_id is not null"), **settings)
-    spare = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+
+    Rows without an id stay. Where an id is repeated, each of its texts is judged by its own
+    fingerprint, and of equal texts one row stays.
+    """
+    groups = cut_lineage(near_duplicate_groups(docs.filter("doc_id is not null"), shingle=shingle, **settings))
+    spare = groups.filter("doc_id <> component_id").select("doc_id", "print").distinct()
+    repeated = cut_lineage(groups.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti").join(spare, "doc_id", "left_anti")
+    texts = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    hashed = texts.withColumn("_print", fingerprint_of(shingle)("text"))
+    kept = hashed.join(spare.withColumnRenamed("print", "_print"), ["doc_id", "_print"], "left_anti")
+    return once.select(docs.columns).unionByName(kept.select(docs.columns))
+
+
+def fingerprint_of(shingle: int) -> Callable[[str], Column]:
+    """A column function for :func:`fingerprint`."""
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((fingerprint(t or "", shingle) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+    return F.pandas_udf(measure, "bigint")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

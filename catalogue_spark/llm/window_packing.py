@@ -15,6 +15,7 @@ separator still takes a place. Memory is bounded by one block or one document.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from catalogue_spark.sources.tables import table
 
 #: How the byte-level vocabulary's tokenizer splits a text.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: More white space in a row than the splitting by ``tiktoken`` can take.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Costs in units of one padded place: cut at a sentence end, cut inside a sentence, each window.
 SENTENCE_CUT, HARD_CUT, PER_WINDOW = 2.0, 12.0, 4.0
 
@@ -39,7 +42,7 @@ class TextEncoder:
     ``tiktoken``, which gives the same ids for less time."""
 
     def __init__(self, path: str, separator: int) -> None:
-        tokenizer = load(path)
+        self.library = tokenizer = load(path)
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.vocabulary = {t: i for t, i in tokenizer.get_vocab().items() if t not in special}
         byte_of = {c: b for b, c in BYTE_LETTERS.items()}
@@ -49,6 +52,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` and the separator."""
+        if LONG_SPACE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids + self.last.tolist(), "<u4")
         return np.concatenate((self.merges.encode_to_numpy(text, allowed_special="all"), self.last))
 
 
