@@ -8,7 +8,7 @@ each hash, never all pairs, and the edit distance of each line to that earliest
 on the words. Everything is DataFrame functions.
 
 A line's place is its ``doc_id`` and position; of equal or near lines the earliest stays, and
-lines are judged on the input, not on what is left. Lines of fewer than ``LEAST_WORDS`` words,
+lines are judged on the input, not on what is left. Lines of fewer than ``least_words`` words,
 where one word is much of the line, only go if they are repeated exactly. Words are separated by
 spaces or tabs. Blank lines stay. A null text has no lines and stays null. Rows that repeat a
 whole document under the same id are treated alike.
@@ -16,14 +16,15 @@ whole document under the same id are treated alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogue_spark.functions.core import let
 from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources.tables import table
 
-LEAST_WORDS = 5
+#: Lines of more words get their neighbourhood from hashes of words, not from texts put together anew.
+LONG_LINE = 200
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
 
 
-def _halves(lines: DataFrame) -> DataFrame:
+def _halves(lines: DataFrame, least_words: int) -> DataFrame:
     """One row per half of a line: ``front`` (first or last words) and the half's hash. A line of
     ``n`` words can have a partner of ``n`` or ``n + 1``, hence two lengths of a half if ``n`` is odd.
     A short line has one row, with its own hash."""
@@ -44,7 +45,7 @@ def _halves(lines: DataFrame) -> DataFrame:
     low, high = (F.col("n") / 2).cast("int"), ((F.col("n") + 1) / 2).cast("int")
     both = F.array(half(low, True), half(low, False))
     whole = F.array(F.struct(F.lit(True).alias("front"), F.col("hash").alias("key")))
-    return lines.withColumn("half", F.explode(F.when(F.col("n") < LEAST_WORDS, whole).when(low == high, both).otherwise(F.concat(both, F.array(half(high, True), half(high, False))))))
+    return lines.withColumn("half", F.explode(F.when(F.col("n") < least_words, whole).when(low == high, both).otherwise(F.concat(both, F.array(half(high, True), half(high, False))))))
 
 
 def _slots(key: Column, bits: int) -> tuple[Column, Column]:
@@ -61,18 +62,18 @@ def _filter(keys: DataFrame, bits: int, **marks: Column) -> DataFrame:
     return keys.groupBy(word.alias("word")).agg(*[F.coalesce(F.bit_or(F.when(on, one)), F.lit(0)).alias(name) for name, on in marks.items()])
 
 
-def _shared_lines(docs: DataFrame, bits: int) -> DataFrame:
+def _shared_lines(docs: DataFrame, bits: int, least_words: int) -> DataFrame:
     """Distinct lines that occur again or share a half with another line: ``hash``, the ``first``
     and ``last`` place, ``front`` and ``back`` (which halves are shared) and, if any is, ``line``.
 
     Lines that pass the filter by chance only cost time.
     """
-    halves = _halves(_lines(docs))
+    halves = _halves(_lines(docs), least_words)
     seen = (halves.groupBy("half.key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.count("*").alias("times"))
             .filter("times > 1"))
     marks = _filter(seen, bits, again=F.lit(True), near=F.col("low") != F.col("high"))
     word, bit = _slots(F.col("half.key"), bits)
-    near = (F.getbit("near", bit) == 1) & (F.col("n") >= LEAST_WORDS)
+    near = (F.getbit("near", bit) == 1) & (F.col("n") >= least_words)
     found = halves.withColumn("word", word).join(F.broadcast(marks), "word").filter(F.getbit("again", bit) == 1).select(
         "hash", "place", F.when(near, F.col("line")).alias("line"), (near & F.col("half.front")).alias("front"), (near & ~F.col("half.front")).alias("back"))
     return (found.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("line").alias("line"),
@@ -90,6 +91,30 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return common(a, b) + common(F.reverse(a), F.reverse(b)) >= longest - 1
 
 
+def _word_hashes(line: Column) -> Column:
+    """A hash of all words with their positions."""
+    return F.aggregate(F.transform(F.split(line, " "), lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
+
+
+def _long_line_neighbours(ranked: DataFrame) -> DataFrame:
+    """``rank, i, rest``: :func:`_word_hashes` of each long line without its word ``i``.
+
+    Words before the dropped one keep their position and the others move up by one, so running
+    combinations of both hashes give every neighbour in one pass over the line.
+    """
+    words = ranked.filter(F.col("n") > LONG_LINE).select("rank", "n", "front", "back", F.posexplode(F.split("line", " ")).alias("i", "word"))
+    line = Window.partitionBy("rank")
+    upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stay, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
+    rest = F.bit_xor(stay).over(upto).bitwiseXOR(stay).bitwiseXOR(F.bit_xor(moved).over(upto)).bitwiseXOR(F.bit_xor(moved).over(line))
+    return words.withColumn("rest", rest).filter(_unshared_half()).select("rank", "i", "rest")
+
+
+def _unshared_half() -> Column:
+    """True if word ``i`` lies outside a half that the line shares with another."""
+    return (F.col("front") & (F.col("i") >= F.floor(F.col("n") / 2))) | (F.col("back") & (F.col("i") < F.ceil(F.col("n") / 2)))
+
+
 def _near_lines(lines: DataFrame) -> DataFrame:
     """``hash`` of the distinct ``lines`` that are one edit away from an earlier one.
 
@@ -100,12 +125,13 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     part = lambda count: F.call_function("substring_index", "line", F.lit(" "), count)
     before, after = part(F.col("i")), part(F.col("i") + 1 - F.col("n"))
     rest = F.when(F.col("i") == 0, after).when(F.col("i") == F.col("n") - 1, before).otherwise(F.concat(before, F.lit(" "), after))
-    dropped = (ranked.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-               .filter((F.col("front") & (F.col("i") >= F.floor(F.col("n") / 2))) | (F.col("back") & (F.col("i") < F.ceil(F.col("n") / 2))))
-               .select("rank", "i", F.xxhash64(rest).alias("rest")))
+    dropped = (ranked.filter(F.col("n") <= LONG_LINE).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+               .filter(_unshared_half()).select("rank", "i", F.xxhash64(rest).alias("rest")).unionByName(_long_line_neighbours(ranked)))
+    # A whole line meets lines of one word more, and is hashed as they are.
+    whole = F.when(F.col("n") < LONG_LINE, F.xxhash64("line")).otherwise(_word_hashes(F.col("line")))
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
     keys = (dropped.select("rank", F.inline(F.array(entry("replaced", F.xxhash64("i", "rest")), entry("longer", F.col("rest")))))
-            .unionByName(ranked.select("rank", F.lit("shorter").alias("role"), F.xxhash64("line").alias("key"))))
+            .unionByName(ranked.select("rank", F.lit("shorter").alias("role"), whole.alias("key"))))
     first = lambda role: F.min(F.when(F.col("role") == role, F.col("rank"))).alias(role)
     met = (keys.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), first("replaced"), first("longer"), first("shorter"))
            .filter("low <> high").drop("low", "high"))
@@ -116,9 +142,10 @@ def _near_lines(lines: DataFrame) -> DataFrame:
             .filter(within_one_edit(F.col("a"), F.col("b"))).select("hash").distinct())
 
 
-def remove_repeated_lines(docs: DataFrame, filter_bits: int = 24) -> DataFrame:
-    """``docs``, all columns, with repeated and nearly repeated lines taken out of ``text``."""
-    shared = cut_lineage(_shared_lines(docs, filter_bits))
+def remove_repeated_lines(docs: DataFrame, filter_bits: int = 24, least_words: int = 5) -> DataFrame:
+    """``docs``, all columns, with repeated lines taken out of ``text``, and with nearly repeated
+    ones of at least ``least_words`` words."""
+    shared = cut_lineage(_shared_lines(docs, filter_bits, least_words))
     near = _near_lines(shared).withColumn("near", F.lit(True))
     fate = cut_lineage(shared.select("hash", "first", "last").join(near, "hash", "left").filter("near or first <> last")
                        .select("hash", "first", F.coalesce("near", F.lit(False)).alias("near")))

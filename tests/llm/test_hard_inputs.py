@@ -10,7 +10,7 @@ import time
 import numpy as np
 import xxhash
 
-from catalogue_spark.llm import personal_data, shared_passages, simhash_tiles
+from catalogue_spark.llm import line_dedup, personal_data, shared_passages, simhash_tiles
 from catalogue_spark.llm.pretokens import load, tokenizer_path
 from catalogue_spark.llm.window_packing import TextEncoder, pack_documents
 
@@ -107,3 +107,19 @@ def test_long_white_space_is_encoded_like_any_text(spark):
     assert TextEncoder(path, 1).encode(text).tolist() == want
     rows = pack_documents(spark.createDataFrame([(1, text), (2, "c")], "doc_id bigint, text string"), path).collect()
     assert sum(r.length for r in rows if r.doc_id == 1) == len(want)
+
+
+def test_long_near_copies_of_a_line(spark):
+    rng = random.Random(5)
+    line = draw(rng, 100_000).split(" ")
+    edge = draw(rng, line_dedup.LONG_LINE).split(" ")
+    lines = [line, line[:70_000] + ["x"] + line[70_001:], line[1:], line[:50_000] + ["x"] + line[50_000:], line[:9] + ["x", "y"] + line[11:],
+             edge, [*edge, "x"], edge[:-1], ["x", *edge, "y"], edge[:5] + edge[6:-1]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect() if r.text}
+    assert kept == {0, 4, 5, 8}  # the last one is a word short of document 7, and that one of document 5
+
+
+def test_short_lines_are_compared_on_request(spark):
+    docs = spark.createDataFrame([(1, "read more here"), (2, "read more now")], "doc_id bigint, text string")
+    assert [line_dedup.remove_repeated_lines(docs, least_words=n).filter("text <> ''").count() for n in (5, 3)] == [2, 1]
