@@ -17,6 +17,7 @@ fingerprint; two of those have likeness 1.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -104,18 +105,32 @@ def written(prints: Column) -> Column:
     return F.array_join(F.transform(prints, lambda s: F.lpad(F.lower(F.hex(s)), 6, "0")), "")
 
 
+def range_bounds(rows: DataFrame, groups: int, per_group: int = 20) -> list[int]:
+    """Ids that cut ``rows`` into about ``groups`` ranges of similar numbers of rows, from a sample
+    of about ``per_group`` ids for each. They decide how the work is split, not what comes out."""
+    ids = rows.select(F.col("doc_id").cast("bigint").alias("doc_id")).filter("doc_id is not null")
+    share = min(groups * per_group / max(ids.count(), 1), 1.0)
+    drawn = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct().toArrow()["doc_id"].to_numpy()
+    return sorted(set(np.sort(drawn)[np.linspace(0, len(drawn), groups, endpoint=False, dtype=int)[1:]].tolist())) if len(drawn) else []
+
+
+def range_of(value: Column, bounds: list[int]) -> Column:
+    """The number of ``bounds`` up to ``value``, by binary search; 0 for null."""
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= value, at + step).otherwise(at)) if bounds else F.lit(0)
+
+
 def with_next(rows: DataFrame, fields: list[str], group_size: int = 500, most_groups: int = 20_000) -> DataFrame:
     """``rows`` with ``next_<field>`` from the row with the next larger ``doc_id``; the last row is
-    followed by the first. Rows without an id come first.
+    followed by the first. Rows that share an id follow each other by the first of ``fields``.
+    Rows without an id come first.
 
     Ids are cut into ranges, at most ``most_groups``, that are sorted side by side. The first row
     of each range is copied to the range before it, so every text is moved once.
     """
-    span = rows.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, high = span["low"] or 0, span["high"] or 0
-    groups = min(max(span["n"] // group_size, 1), most_groups)
-    width = max(-(-(high - low + 1) // groups), 1)
-    placed = rows.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(0)))
+    groups = min(max(rows.count() // group_size, 1), most_groups)
+    placed = rows.withColumn("range", range_of(F.col("doc_id"), range_bounds(rows, groups)))
     firsts = [(r["range"], r["first"]) for r in placed.groupBy("range").agg(F.min("doc_id").alias("first")).orderBy("range").collect()]
     before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts) if first is not None}
     copies = F.broadcast(rows.sparkSession.createDataFrame(list(before.items()), "first_id bigint, before bigint"))
@@ -123,7 +138,7 @@ def with_next(rows: DataFrame, fields: list[str], group_size: int = 500, most_gr
     both = (placed.join(copies, F.col("doc_id") == F.col("first_id"), "left")
             .withColumn("place", F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(
                 F.array(own, F.struct(F.lit(True).alias("copy"), F.col("before").alias("range")))))))
-    order = Window.partitionBy("place.range").orderBy("place.copy", "doc_id")
+    order = Window.partitionBy("place.range").orderBy("place.copy", "doc_id", fields[0])
     return (both.select("*", *[F.lead(f).over(order).alias(f"next_{f}") for f in fields]).filter(~F.col("place.copy"))
             .select(*rows.columns, *[f"next_{f}" for f in fields]))
 

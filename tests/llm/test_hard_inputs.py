@@ -10,7 +10,7 @@ import time
 import numpy as np
 import xxhash
 
-from catalogue_spark.llm import line_dedup, personal_data, shared_passages, simhash_tiles
+from catalogue_spark.llm import lexicon_fingerprints, line_dedup, personal_data, shared_passages, simhash_tiles
 from catalogue_spark.llm.pretokens import load, tokenizer_path
 from catalogue_spark.llm.window_packing import TextEncoder, pack_documents
 
@@ -123,3 +123,15 @@ def test_long_near_copies_of_a_line(spark):
 def test_short_lines_are_compared_on_request(spark):
     docs = spark.createDataFrame([(1, "read more here"), (2, "read more now")], "doc_id bigint, text string")
     assert [line_dedup.remove_repeated_lines(docs, least_words=n).filter("text <> ''").count() for n in (5, 3)] == [2, 1]
+
+
+def test_next_row_with_any_spread_of_ids(spark):
+    rng = random.Random(6)
+    ids = [-(2**63), -5, -5, *range(1000), *(rng.randrange(-(2**62), 2**62) for _ in range(1000)), 2**63 - 1]
+    rows = sorted((i, f"{i}{'abc'[k % 3]}") for k, i in enumerate(ids))
+    docs = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id bigint, text string")
+    got = {r.text: r.next_text for r in lexicon_fingerprints.with_next(docs, ["text"], group_size=50).collect()}
+    assert got == {a[1]: b[1] for a, b in zip(rows, rows[1:] + rows[:1])}
+    bounds = lexicon_fingerprints.range_bounds(docs, 40)
+    sizes = docs.groupBy(lexicon_fingerprints.range_of(docs["doc_id"], bounds)).count().collect()
+    assert len(sizes) == 40 and max(r[1] for r in sizes) < 4 * len(rows) / 40
