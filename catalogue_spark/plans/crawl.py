@@ -65,7 +65,7 @@ def seeds(spark: SparkSession, fetch: DataFrame, fixed: list[str] | None = None)
 def resolve_candidates(spark: SparkSession, data_dir: str, seed_codes: list[str] | None = None) -> DataFrame:
     fetch = fetch_log(spark, data_dir)
     out = discovery.resolve_candidates(discovery.candidate_ids(seeds(spark, fetch, seed_codes)), fetch)
-    return out.select("bac_value", "ramz_code", "pattern", "ramz_id", "url")
+    return out.select("bac_value", "bac_text", "ramz_code", "pattern", "ramz_id", "url")
 
 
 def _sources(spark: SparkSession, data_dir: str):
