@@ -16,7 +16,7 @@ whole document under the same id are treated alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogue_spark.functions.core import let
@@ -96,18 +96,25 @@ def _word_hashes(line: Column) -> Column:
     return F.aggregate(F.transform(F.split(line, " "), lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
 
 
-def _long_line_neighbours(ranked: DataFrame) -> DataFrame:
-    """``rank, i, rest``: :func:`_word_hashes` of each long line without its word ``i``.
+def _without_each_word(line: Column, block: int = 256) -> Column:
+    """For each word of a long ``line``, :func:`_word_hashes` of the line without it.
 
-    Words before the dropped one keep their position and the others move up by one, so running
-    combinations of both hashes give every neighbour in one pass over the line.
+    The words before the dropped one keep their position, the others move up by one. What the
+    words before it change is combined by blocks, so no text is put together anew.
     """
-    words = ranked.filter(F.col("n") > LONG_LINE).select("rank", "n", "front", "back", F.posexplode(F.split("line", " ")).alias("i", "word"))
-    line = Window.partitionBy("rank")
-    upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stay, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
-    rest = F.bit_xor(stay).over(upto).bitwiseXOR(stay).bitwiseXOR(F.bit_xor(moved).over(upto)).bitwiseXOR(F.bit_xor(moved).over(line))
-    return words.withColumn("rest", rest).filter(_unshared_half()).select("rank", "i", "rest")
+    combined = lambda hashes: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
+    moved = let(F.split(line, " "), lambda words: F.transform(words, lambda w, i: F.struct(
+        F.xxhash64(w, i - 1).alias("moved"), F.xxhash64(w, i).bitwiseXOR(F.xxhash64(w, i - 1)).alias("change"))))
+
+    def each(words: Column) -> Column:
+        changes, last = words["change"], F.floor((F.size(words) - 1) / block).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: combined(F.slice(changes, b * block + 1, F.lit(block))))
+        before = let(blocks, lambda known: F.transform(known, lambda _, b: combined(F.slice(known, F.lit(1), b))))
+        state = F.struct(changes.alias("changes"), before.alias("before"), combined(words["moved"]).alias("all"))
+        return let(state, lambda s: F.transform(words, lambda w, i: s["all"].bitwiseXOR(w["moved"]).bitwiseXOR(
+            F.get(s["before"], F.floor(i / block).cast("int"))).bitwiseXOR(combined(F.slice(s["changes"], i - i % block + 1, i % block)))))
+
+    return let(moved, each)
 
 
 def _unshared_half() -> Column:
@@ -125,8 +132,9 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     part = lambda count: F.call_function("substring_index", "line", F.lit(" "), count)
     before, after = part(F.col("i")), part(F.col("i") + 1 - F.col("n"))
     rest = F.when(F.col("i") == 0, after).when(F.col("i") == F.col("n") - 1, before).otherwise(F.concat(before, F.lit(" "), after))
-    dropped = (ranked.filter(F.col("n") <= LONG_LINE).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-               .filter(_unshared_half()).select("rank", "i", F.xxhash64(rest).alias("rest")).unionByName(_long_line_neighbours(ranked)))
+    known = F.when(F.col("n") > LONG_LINE, _without_each_word(F.col("line"))).otherwise(F.transform(F.sequence(F.lit(1), F.col("n")), lambda _: F.lit(None).cast("long")))
+    dropped = (ranked.select("*", F.posexplode(known).alias("i", "known")).filter(_unshared_half())
+               .select("rank", "i", F.coalesce("known", F.xxhash64(rest)).alias("rest")))
     # A whole line meets lines of one word more, and is hashed as they are.
     whole = F.when(F.col("n") < LONG_LINE, F.xxhash64("line")).otherwise(_word_hashes(F.col("line")))
     entry = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
