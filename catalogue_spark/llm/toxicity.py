@@ -1,20 +1,22 @@
 """Toxicity scores from a weighted lexicon of word beginnings.
 
 Folding undoes simple disguises: letters of other scripts that look Latin, full-width letters,
-and digits that stand for letters. The lexicon is learned from labelled documents: word
-beginnings that are far more frequent in toxic documents, taken one after another as long as
-each explains toxic documents that the ones before it missed. An Aho-Corasick automaton finds
-them all in one pass, matches inside an exception phrase do not count, and the summed weights
-are divided by the text's length. A logistic curve turns that density into a score.
+and digits that stand for letters. The lexicon is learned from labelled documents: every word
+beginning that toxic documents have too often for chance. Of beginnings that extend each other
+the most telling one is taken, and the others only for documents that it doesn't explain. An
+Aho-Corasick automaton finds them all in one pass, matches inside an exception phrase do not
+count, and the summed weights are divided by the text's length. A logistic curve turns that
+density into a score.
 
 The classifier is fitted on at most ``sample`` labelled documents of either kind. A null or
-empty text has density 0. Without any toxic example nothing is learned and all scores are 0.
+empty text has density 0. Without examples of both kinds nothing is learned and all scores are
+next to 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
@@ -23,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalogue_spark.functions.core import let
+from catalogue_spark.session import cut_lineage
 from catalogue_spark.sources.tables import table
 
 #: Letters that look like the Latin letter below them (Cyrillic, Greek, digits and signs).
@@ -83,9 +87,11 @@ class ToxicityModel:
 
 
 def fit_curve(density: np.ndarray, toxic: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on ``log(1 + density)``, both kinds weighing the same."""
+    """Slope and offset of a logistic regression on ``log(1 + density)``. Each kind weighs as the
+    square root of its size, between equal kinds and equal documents."""
     x = np.column_stack((np.log1p(density), np.ones(len(density))))
-    share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
+    share = 1 / np.sqrt(np.where(toxic, max(toxic.sum(), 1), max((~toxic).sum(), 1)))
+    share /= share.sum()
     beta = np.zeros(2)
     for _ in range(50):
         p = 1.0 / (1.0 + np.exp(-np.clip(x @ beta, -30, 30)))
@@ -95,56 +101,87 @@ def fit_curve(density: np.ndarray, toxic: np.ndarray, ridge: float = 1e-3) -> tu
     return float(beta[0]), float(beta[1])
 
 
-def choose_lexicon(seen: pd.DataFrame, counts: pd.DataFrame, n_toxic: int, n_clean: int, support: int) -> dict[str, float]:
-    """Word beginnings that together cover the toxic documents.
+def surprise(toxic: Column, clean: Column, rate: float) -> Column:
+    """How unlikely so many toxic documents are by chance, if a share ``rate`` of all is toxic: the
+    chance is at most ``exp(-surprise)`` (Chernoff's bound). 0 if there are no more than expected."""
+    n = toxic + clean
+    bits = toxic * F.log(toxic / (n * rate)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - rate)))).otherwise(0.0)
+    return F.when(toxic > n * rate, bits).otherwise(0.0)
 
-    ``seen`` pairs beginnings with toxic documents, ``counts`` has the documents of either kind.
+
+def choose_lexicon(seen: pd.DataFrame, counts: pd.DataFrame, rate: float, least: float) -> dict[str, float]:
+    """Word beginnings with their weights, without those that only repeat a shorter or longer one.
+
+    ``seen`` pairs beginnings with toxic documents; ``counts`` has ``start, clean, odds``.
     """
-    odds = np.log((counts["toxic"] + 0.5) / (n_toxic + 1)) - np.log((counts["clean"] + 0.5) / (n_clean + 1))
-    weight = dict(zip(counts["start"], odds, strict=True))
-    clean = dict(zip(counts["start"], counts["clean"], strict=True))
-    docs = {s: set(d) for s, d in seen.groupby("start")["doc_id"]}
+    clean, odds = (dict(zip(counts["start"], counts[c], strict=True)) for c in ("clean", "odds"))
+
+    def telling(start: str, docs: set) -> float:
+        a, b = len(docs), clean[start]
+        if a <= (a + b) * rate:
+            return 0.0
+        return a * np.log(a / ((a + b) * rate)) + (b * np.log(b / ((a + b) * (1 - rate))) if b else 0.0)
+
+    left = {s: set(d) for s, d in seen.groupby("start")["doc_id"]}
+    value = {s: telling(s, d) for s, d in left.items()}
     chosen: dict[str, float] = {}
-    while docs:
-        # most newly explained documents; of equals the fewest clean ones, then the longest
-        best = min(docs, key=lambda s: (3 * clean[s] - len(docs[s]), clean[s], -len(s), s))
-        gained = docs.pop(best)
-        if len(gained) < support:
+    while value:
+        best = max(value, key=lambda s: (value[s], len(s), s))
+        if value.pop(best) < least:
             break
-        chosen[best] = float(weight[best])
-        docs = {s: d - gained for s, d in docs.items()}
-        docs = {s: d for s, d in docs.items() if len(d) >= support}
+        chosen[best] = float(odds[best])
+        for other in [s for s in value if s.startswith(best) or best.startswith(s)]:
+            left[other] -= left[best]
+            value[other] = telling(other, left[other])
     return chosen
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, least_odds: float = 3.0, candidates: int = 4000) -> ToxicityModel:
+def without_copies(texts: DataFrame, run: int = 3) -> DataFrame:
+    """One of the rows of either kind whose least hash of ``run`` words in a row is the same, as it
+    mostly is for near copies. Many copies of one text would make all its words look telling."""
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - run + 1, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, run))))
+
+    hashed = texts.withColumn("least", let(F.split(fold(F.col("text")), " +"), least))
+    first = F.min_by(F.struct("doc_id", "text"), F.struct("doc_id", F.xxhash64("text")))
+    return hashed.groupBy("toxic", "least").agg(first.alias("row")).select("row.*", "toxic")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, least_odds: float = 3.0, least_surprise: float = 17.0,
+                   exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Fit a model on ``labels`` (``doc_id, toxic``), of which at most ``sample`` toxic and twice
-    as many clean documents are read. The driver gets at most ``candidates`` word beginnings,
-    the documents of the sample that have them, and one number per document of the sample."""
+    as many clean documents are read. Near copies count once.
+
+    A word beginning counts if its log odds are at least ``least_odds`` and its :func:`surprise` at
+    least ``least_surprise``; 17 leaves one in 24 million to chance. The driver gets these
+    beginnings, the documents of the sample that have them, and one number per document of the
+    sample. Words within one of the phrases ``exceptions`` do not count.
+    """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     draw = lambda kind, n: known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = F.broadcast(draw(1, sample).unionByName(draw(0, 2 * sample)))  # at most 3 * sample ids
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    texts = cut_lineage(without_copies(docs.select("doc_id", "text").join(chosen, "doc_id")))
     size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
-    if not n_toxic:
+    if not n_toxic or not n_clean:
         return ToxicityModel({})
+    rate = n_toxic / (n_toxic + n_clean)
     words = (texts.select("doc_id", "toxic", F.explode(F.array_distinct(F.split(fold(F.col("text")), " +"))).alias("word"))
              .filter(F.length("word") >= SHORTEST))
     starts = words.select("doc_id", "toxic", F.explode(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))).alias("n"), "word").select(
         "doc_id", "toxic", F.concat(F.lit(" "), F.expr("left(word, n)")).alias("start")).distinct()
-    support = max(3, n_toxic // 200)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     counts = (starts.groupBy("start").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-              .filter((F.col("toxic") >= support) & (odds >= least_odds))
-              .orderBy(F.col("toxic").desc(), "start").limit(candidates)).toPandas()
+              .withColumn("odds", odds).filter((F.col("odds") >= least_odds) & (surprise(F.col("toxic"), F.col("clean"), rate) >= least_surprise))).toPandas()
     if counts.empty:
         return ToxicityModel({})
     wanted = F.broadcast(docs.sparkSession.createDataFrame(counts[["start"]]))
     seen = starts.filter("toxic = 1").join(wanted, "start").select("start", "doc_id").toPandas()
-    weights = choose_lexicon(seen, counts, n_toxic, n_clean, support)
-    known = text_density(texts, ToxicityModel(weights), "toxic").toPandas()
-    return ToxicityModel(weights, *fit_curve(known["density"].to_numpy(), known["toxic"].to_numpy() == 1))
+    model = ToxicityModel(choose_lexicon(seen, counts, rate, least_surprise), exceptions=exceptions)
+    known = text_density(texts, model, "toxic").toPandas()
+    slope, offset = fit_curve(known["density"].to_numpy(), known["toxic"].to_numpy() == 1)
+    return replace(model, slope=slope, offset=offset)
 
 
 def text_density(docs: DataFrame, model: ToxicityModel, *others: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts, names and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -261,6 +262,26 @@ def test_toxicity_sees_through_disguises(spark):
     assert [r["score"] >= 0.7 for r in scored] == [True, True, True, False, False, False]
 
 
+def test_toxicity_learns_words_that_come_together_and_excuses_phrases(spark):
+    # "vexgrub" and "snarfle" stand for words of abuse. Toxic texts have both, so either would explain them all.
+    rng = random.Random(2)
+    rows = [(i, " ".join([rng.choice(WORDS) for _ in range(40)] + ["vexgrub", "snarfles"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table, table.select("doc_id", "toxic"), exceptions=("vexgrub soup",))
+    assert set(model.weights) == {" vexgrub", " snarfles"}
+    new = ["a vexgrub", "such snarfles", "hot vexgrub soup", "vexgrub soup for a vexgrub"]
+    scored = toxicity.text_density(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r["score"] >= 0.7 for r in scored] == [True, True, False, True]
+
+
+def test_surprise_bounds_the_chance(spark):
+    rows = [(a, n - a) for n in (1, 5, 12) for a in range(n + 1)]
+    found = spark.createDataFrame(rows, "a long, b long").select("a", "b", toxicity.surprise(F.col("a"), F.col("b"), 0.3).alias("s")).collect()
+    for a, b, s in found:
+        chance = sum(math.comb(a + b, k) * 0.3**k * 0.7 ** (a + b - k) for k in range(a, a + b + 1))
+        assert chance <= math.exp(-s) + 1e-12 and (s > 0) == (a > 0.3 * (a + b))
+
+
 def test_personal_data():
     text = "Mail a.b@mail.example or +1 (555) 010-9999, card 4111 1111 1111 1111, not 4111 1111 1111 1112, host 10.0.0.255, not 10.0.0.256."
     found = [(k, text[a:b]) for k, a, b in personal_data.pattern_spans(text)]
